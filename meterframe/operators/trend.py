@@ -234,7 +234,7 @@ def fit_trend_by_key(features: DataFrame, keys: Sequence[str]) -> tuple[DataFram
         train_sum("_x3", "_z").alias("r"),
         F.count_if(tr).alias("n_train"),
         F.count_if(~tr).alias("n_test"),
-        F.bit_or(F.when(tr, F.shiftleft(F.lit(1), F.col("dow")))).alias("_dows"),
+        F.bit_or(F.when(tr, F.expr("shiftleft(1, dow)"))).alias("_dows"),
     )
     a, b, c, d, e, f = (F.col(x) for x in "abcdef")
     p, q, r = F.col("p"), F.col("q"), F.col("r")

@@ -43,12 +43,12 @@ def stage_clean_table(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-_NUMBER_RE = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+SQL_NUMBER_PATTERN = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 
 def _sql_measure(c: str) -> str:
     v = f"TRY_CAST(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({c}, '{_NUMBER_RE}') AND isfinite({v}) THEN {v} END AS {c}"
+    return f"CASE WHEN regexp_full_match({c}, '{SQL_NUMBER_PATTERN}') AND isfinite({v}) THEN {v} END AS {c}"
 
 
 # DuckDB form of the cleaning rule; later SQL selects from the view ``clean``.

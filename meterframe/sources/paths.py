@@ -6,16 +6,26 @@ names in ``spark.checkpoint.dir``, so it survives the loss of any executor and i
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when the cluster has not configured one."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); a missing setting is an error.
+    Only a single-machine ``local`` session without the setting gets a new temporary folder,
+    which is then registered as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterframe-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

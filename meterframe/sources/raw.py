@@ -49,18 +49,3 @@ def read_raw_text(spark: SparkSession, paths: str | Sequence[str], sep: str = ";
     return df.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) if c in _TEXT_COLUMNS else F.col(c) for c in RAW_COLUMNS]
     )
-
-
-def write_raw_text(raw: DataFrame, path: str, sep: str = ";") -> None:
-    """Writes raw rows as delimited text in the delivered layout (one header line per file)."""
-    out = raw.select(
-        *[
-            F.date_format("received_at", RECEIVED_AT_FORMAT).alias(c) if c == "received_at" else F.col(c)
-            for c in RAW_COLUMNS
-        ]
-    )
-    opts = csv_options(sep)
-    opts.pop("multiLine")
-    opts.pop("mode")
-    opts.pop("timestampNTZFormat")
-    out.write.mode("overwrite").options(**opts).csv(path)

@@ -36,6 +36,8 @@ def csv_options(sep: str = ";") -> dict[str, str]:
         "nullValue": "",
         "timestampNTZFormat": RECEIVED_AT_FORMAT,
         "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 

@@ -37,16 +37,14 @@ def parse_datetime(date: str | Column, time_text: str | Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of a parsed date and ``H:mm:ss`` text; NULL when either is bad.
 
     No time zone is applied, so the repeated hour when summer time ends stays two distinct rows and
-    results do not depend on the session zone.
+    results do not depend on the session zone. The pattern check bounds hour, minute and second,
+    so adding them to midnight of the date cannot roll over into another minute or day.
     """
     d, t = _col(date), _col(time_text)
-    hour, minute, second = (F.regexp_extract(t, TIME_PATTERN, i).try_cast("int") for i in (1, 2, 3))
-    return F.when(
-        d.isNotNull() & t.rlike(TIME_PATTERN),
-        F.try_make_timestamp_ntz(
-            F.year(d), F.month(d), F.dayofmonth(d), hour, minute, second.cast("decimal(8,6)")
-        ),
-    )
+    parts = F.split(t, ":")
+    hour, minute, second = (F.get(parts, i).try_cast("int") for i in (0, 1, 2))
+    offset = F.make_dt_interval(F.lit(0), hour, minute, second.cast("decimal(8,6)"))
+    return F.when(d.isNotNull() & t.rlike(TIME_PATTERN), d.cast("timestamp_ntz") + offset)
 
 
 def parse_measure(text: str | Column) -> Column:

@@ -19,17 +19,18 @@ RECEIVED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _TEXT_COLUMNS = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
-def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartitions a scan that yields fewer splits than the cluster can run at once.
+def spread_narrow_scan(df: DataFrame, by: Sequence[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-repartitions a scan that yields fewer splits than the cluster can run at once.
 
     Parsing raw text is the costly step of every job. A delivery stored as one unsplittable file
     (or one Parquet row group) would otherwise be parsed by a single task while the other cores
     idle. A large input already scans as many splits and is returned unchanged, so this never adds
-    a shuffle at scale.
+    a shuffle at scale. Hashing on near-unique columns spreads rows evenly and, unlike round-robin,
+    is deterministic without a sort, so a retried task sees the same rows.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *by)
     return df
 
 
@@ -37,7 +38,7 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw readings stored as Parquet, projected and typed as ``RAW_SCHEMA``."""
     df = spark.read.parquet(path)
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
-    return spread_narrow_scan(typed)
+    return spread_narrow_scan(typed, ("received_at", "batch_id", "time_text"))
 
 
 def csv_options(sep: str = ";") -> dict[str, str]:

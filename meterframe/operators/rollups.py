@@ -90,3 +90,17 @@ def hourly_profile(clean: DataFrame, keys: Sequence[str] = (), metrics: Sequence
 def weekday_profile(clean: DataFrame, keys: Sequence[str] = (), metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The metric catalogue per weekday of ``date``, 0 = Monday; means are over readings."""
     return rollup(clean, {"weekday": weekday_monday0("date")}, metrics, keys)
+
+
+def load_factor(clean: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """Per group and day of the timestamp: mean and peak minute power and their ratio.
+
+    ``load_factor = mean_kw / peak_kw`` is 1 for a flat draw and small for a peaky one; NULL when
+    the day has no power value or its peak is 0.
+    """
+    return (
+        timed(clean)
+        .groupBy(*keys, F.to_date("datetime").alias("date"))
+        .agg(F.avg(POWER).alias("mean_kw"), F.max(POWER).alias("peak_kw"))
+        .withColumn("load_factor", F.try_divide(F.col("mean_kw"), F.col("peak_kw")))
+    )

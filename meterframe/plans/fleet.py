@@ -66,6 +66,11 @@ def meter_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.peak_day(rollups.daily_metrics(load_clean(spark, tables_dir), METER), METER)
 
 
+def meter_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and day: mean and peak minute power and the load factor (mean over peak)."""
+    return rollups.load_factor(load_clean(spark, tables_dir))
+
+
 def top_meters(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` meters with the highest whole-period kWh, ties by meter id; ``rank`` 1..k.
 
@@ -212,3 +217,10 @@ FROM clean c LEFT JOIN meters m USING (meter_id) LEFT JOIN gateways g ON g.gatew
 GROUP BY 1, 2, 3
 """
 )
+METER_LOAD_FACTOR_SQL = with_clean(
+    """
+SELECT meter_id, CAST(datetime AS DATE) AS date, avg(global_active_power) AS mean_kw,
+       max(global_active_power) AS peak_kw, avg(global_active_power) / NULLIF(max(global_active_power), 0) AS load_factor
+FROM clean WHERE datetime IS NOT NULL GROUP BY 1, 2
+"""
+)

@@ -17,6 +17,7 @@ CASES = [
     (fleet.meter_zone_shares, fleet.METER_ZONE_SHARES_SQL),
     (fleet.meter_peak_day, fleet.METER_PEAK_DAY_SQL),
     (fleet.top_meters_by_energy, fleet.TOP_METERS_BY_ENERGY_SQL),
+    (fleet.meter_load_factor, fleet.METER_LOAD_FACTOR_SQL),
     (fleet.city_daily_energy, fleet.CITY_DAILY_ENERGY_SQL),
     (fleet.household_daily_energy, fleet.HOUSEHOLD_DAILY_ENERGY_SQL),
     (fleet.tariff_zone_shares, fleet.TARIFF_ZONE_SHARES_SQL),

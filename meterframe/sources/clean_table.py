@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from meterframe.operators.cleaning import clean_readings
 from meterframe.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MEASURES
-from meterframe.sources.paths import path_exists
+from meterframe.sources.paths import path_exists, remove_own_folder, scratch_path
 
 PARTITIONED_SCHEMA = T.StructType(
     [*CLEAN_SCHEMA.fields, T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType())]
@@ -137,9 +137,10 @@ def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None
 
     Incoming rows without a timestamp are left out. Only the year-month partitions that incoming
     keys touch are read, merged with ``latest_delivery`` and swapped in by dynamic partition
-    overwrite. The merged rows are checkpointed to the shared checkpoint folder first, which cuts
-    the read-then-overwrite dependency and lets a rerun resume from a stable input. Rerunning with
-    the same input, or merging pieces in any order, gives the same table.
+    overwrite. The merged rows are first written as a staging table under the shared checkpoint
+    folder, which cuts the read-then-overwrite dependency and gives a rerun a stable input; the
+    staging table is removed once the swap has committed. Rerunning with the same input, or merging
+    pieces in any order, gives the same table.
     """
     timed = with_year_month(incoming.where(F.col("datetime").isNotNull()))
     merged_in = timed.select(*CLEAN_COLUMNS, "yr", "mo")
@@ -147,7 +148,9 @@ def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None
         touched = timed.select("yr", "mo").distinct()
         current = scan_partitioned(spark, path).join(F.broadcast(touched), ["yr", "mo"], "left_semi")
         merged_in = current.select(*CLEAN_COLUMNS, "yr", "mo").unionByName(merged_in)
-    merged = with_year_month(latest_delivery(merged_in.select(*CLEAN_COLUMNS))).checkpoint()
+    staging = scratch_path(spark, "upsert-staging")
+    with_year_month(latest_delivery(merged_in.select(*CLEAN_COLUMNS))).write.parquet(staging)
+    merged = spark.read.schema(PARTITIONED_SCHEMA).parquet(staging)
     (
         merged.sortWithinPartitions("yr", "mo")
         .write.mode("overwrite")
@@ -155,3 +158,4 @@ def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None
         .partitionBy("yr", "mo")
         .parquet(path)
     )
+    remove_own_folder(spark, staging)

@@ -68,3 +68,12 @@ def list_data_files(spark: SparkSession, path: str, suffix: str = ".parquet") ->
         if name.endswith(suffix) and not base.startswith(("_", ".")):
             out.append(name)
     return out
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this library created in the same run (never an input path)."""
+    if "/meterframe/" not in path:
+        raise ValueError(f"refusing to delete {path}: not a meterframe scratch folder")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

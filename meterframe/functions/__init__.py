@@ -3,12 +3,14 @@ expressions, so they run inside whole-stage code generation."""
 
 from meterframe.functions.calendar import (
     annual_harmonics,
+    day_bucket,
     day_of_week_sunday0,
     day_of_year,
     epoch_day,
     hour_of_day,
     weekday_flags,
     weekday_monday0,
+    year_month,
 )
 from meterframe.functions.parsing import (
     measure_class,
@@ -20,6 +22,7 @@ from meterframe.functions.parsing import (
 
 __all__ = [
     "annual_harmonics",
+    "day_bucket",
     "day_of_week_sunday0",
     "day_of_year",
     "epoch_day",
@@ -31,4 +34,5 @@ __all__ = [
     "undated_reason",
     "weekday_flags",
     "weekday_monday0",
+    "year_month",
 ]

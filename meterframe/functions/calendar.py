@@ -12,6 +12,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def day_bucket(ts: str | Column) -> Column:
+    """Calendar day of a timestamp (a no-op on a date)."""
+    return F.to_date(_col(ts))
+
+
+def year_month(date: str | Column) -> dict[str, Column]:
+    """Calendar year ``yr`` and month ``mo`` of a date, as int columns."""
+    return {"yr": F.year(_col(date)), "mo": F.month(_col(date))}
+
+
 def hour_of_day(ts: str | Column) -> Column:
     """Hour 0-23 of a timestamp."""
     return F.hour(_col(ts))

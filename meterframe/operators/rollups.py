@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.functions.calendar import hour_of_day, weekday_monday0
+from meterframe.functions.calendar import day_bucket, hour_of_day, weekday_monday0, year_month
 from meterframe.schema import METRICS, Metric
 
 POWER = "global_active_power"
@@ -30,6 +30,17 @@ def metric_column(m: Metric) -> Column:
     return expr.alias(m.name)
 
 
+def convert_units(totals: DataFrame, divisors: dict[str, float]) -> DataFrame:
+    """Divides summed columns by unit divisors after aggregation (kW-minutes / 60 = kWh,
+    Wh / 1000 = kWh)."""
+    return totals.withColumns({c: F.col(c) / F.lit(float(d)) for c, d in divisors.items()})
+
+
+def order_series(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending sort of a report by its series key (date, hour, year or day index)."""
+    return df.orderBy(*keys)
+
+
 def energy_kwh(alias: str = "kwh") -> Column:
     """Active energy of a group in kWh: the sum of minute-mean kW divided by 60."""
     return (F.sum(POWER) / F.lit(60.0)).alias(alias)
@@ -59,14 +70,13 @@ def daily_energy(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def daily_metrics(clean: DataFrame, keys: Sequence[str] = (), metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The metric catalogue per day of the reading timestamp; untimed rows are left out."""
-    return rollup(timed(clean), {"date": F.to_date("datetime")}, metrics, keys)
+    return rollup(timed(clean), {"date": day_bucket("datetime")}, metrics, keys)
 
 
 def monthly_energy(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``kwh_month`` per calendar month of ``date``; partial months are not scaled."""
-    return clean.groupBy(*keys, F.year("date").alias("yr"), F.month("date").alias("mo")).agg(
-        energy_kwh("kwh_month")
-    )
+    ym = year_month("date")
+    return clean.groupBy(*keys, ym["yr"].alias("yr"), ym["mo"].alias("mo")).agg(energy_kwh("kwh_month"))
 
 
 def calendar_matrix(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -160,6 +160,16 @@ def error_aggregates():
     ]
 
 
+def score_rmse(predictions: DataFrame) -> DataFrame:
+    """One row ``rmse``: root mean squared error of the test rows; NULL without rows."""
+    return predictions.agg(error_aggregates()[1])
+
+
+def score_r2(predictions: DataFrame) -> DataFrame:
+    """One row ``r2``: 1 - SSE/SST about the test mean; can be negative, NULL for constant labels."""
+    return predictions.agg(error_aggregates()[2])
+
+
 def score_predictions(predictions: DataFrame, n_train: int) -> DataFrame:
     """One row ``(n_train, n_test, rmse, r2)``; r2 is NULL when the test labels are constant."""
     return predictions.agg(*error_aggregates()).select(

@@ -79,3 +79,10 @@ def test_latest_predictions_is_ordered_top_k(spark):
     last = [r.day_idx for r in trend.latest_predictions(run.predictions, 60).collect()]
     all_idx = sorted(r.day_idx for r in run.predictions.collect())
     assert last == all_idx[-60:]
+
+
+def test_separate_scorers_match_report(spark):
+    run = trend.run_trend(synthetic_daily(spark, noise=lambda t: (t % 5) - 2.0))
+    s = run.scores().first()
+    assert math.isclose(trend.score_rmse(run.predictions).first().rmse, s.rmse)
+    assert math.isclose(trend.score_r2(run.predictions).first().r2, s.r2)

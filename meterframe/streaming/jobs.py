@@ -38,6 +38,16 @@ def clean_stream(raw: DataFrame) -> DataFrame:
     return cleaning.drop_undated(parsed).select(*CLEAN_COLUMNS)
 
 
+def batch_counts(query: StreamingQuery) -> list[dict]:
+    """Raw and undated row counts of each recent micro-batch of a cleaning query."""
+    out = []
+    for p in query.recentProgress:
+        m = (p.observedMetrics or {}).get("raw_batch")
+        if m is not None:
+            out.append({"batch_id": p.batchId, "n_rows": m["n_rows"], "n_undated": m["n_undated"]})
+    return out
+
+
 def start_clean_readings(raw: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Appends cleaned rows to a Parquet table; the file sink's log makes each batch land once."""
     return _writer(clean_stream(raw), checkpoint, trigger, "append").format("parquet").start(out_path)

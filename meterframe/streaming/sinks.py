@@ -43,3 +43,12 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: S
     df = spark.read.parquet(path)
     latest = F.max_by(F.struct(*values), F.col("epoch")).alias("v")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], out_path: str) -> None:
+    """Writes the current table of an upsert sink as one snapshot, replacing ``out_path``.
+
+    The sink gains one small epoch folder per micro-batch; a periodic snapshot gives readers a
+    single table to scan (reading it needs no per-key resolution).
+    """
+    read_upserted(spark, path, keys, values).write.mode("overwrite").parquet(out_path)

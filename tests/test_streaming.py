@@ -10,7 +10,7 @@ from meterframe.operators import cleaning, quality, rollups, summary
 from meterframe.schema import CLEAN_COLUMNS, METRIC_NAMES
 from meterframe.sources.raw import read_raw_table
 from meterframe.streaming import jobs
-from meterframe.streaming.sinks import raw_stream, read_upserted
+from meterframe.streaming.sinks import compact_upserted, raw_stream, read_upserted
 from tests.conftest import assert_frames_match, sf_dir
 
 ONCE = {"availableNow": True}
@@ -51,9 +51,27 @@ def _pdf(df, cols):
 
 def test_clean_stream_survives_restart(spark, landing, workdir):
     out, ckpt = os.path.join(workdir, "t"), os.path.join(workdir, "c")
-    raw = _run_in_two_halves(spark, landing, lambda s: jobs.start_clean_readings(s, out, ckpt, ONCE))
+    queries = []
+
+    def start(s):
+        queries.append(jobs.start_clean_readings(s, out, ckpt, ONCE))
+        return queries[-1]
+
+    raw = _run_in_two_halves(spark, landing, start)
     got = spark.read.parquet(out)
     assert_frames_match(_pdf(got, CLEAN_COLUMNS), _pdf(cleaning.clean_readings(raw), CLEAN_COLUMNS))
+    counts = [c for q in queries for c in jobs.batch_counts(q)]
+    assert sum(c["n_rows"] for c in counts) == raw.count()
+    assert sum(c["n_undated"] for c in counts) == cleaning.count_undated(raw).first()[0]
+
+
+def test_upsert_snapshot(spark, landing, workdir):
+    out, ckpt = os.path.join(workdir, "t"), os.path.join(workdir, "c")
+    _run_in_two_halves(spark, landing, lambda s: jobs.start_daily_energy(s, out, ckpt, (), ONCE))
+    snap = os.path.join(workdir, "snapshot")
+    compact_upserted(spark, out, ["date"], ["kwh"], snap)
+    want = read_upserted(spark, out, ["date"], ["kwh"])
+    assert_frames_match(_pdf(spark.read.parquet(snap), ["date", "kwh"]), _pdf(want, ["date", "kwh"]))
 
 
 def test_daily_energy_stream(spark, landing, workdir):

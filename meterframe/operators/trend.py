@@ -209,6 +209,18 @@ def run_trend(daily: DataFrame, seed: int = 42, train: float = 0.8) -> TrendRun:
     return TrendRun(feats, model, preds, n_train)
 
 
+def seeded_split_predictions(daily: DataFrame, seed: int = 42, train: float = 0.8) -> DataFrame:
+    """Test-day predictions of the fleet model under MLlib's seeded ``randomSplit`` of days.
+
+    ``randomSplit`` samples each partition with the seed, so the split depends on the partitioning
+    of the feature table; ``split_days`` is the partition-free alternative.
+    """
+    feats = daily_features(daily)
+    train_rows, test_rows = feats.randomSplit([train, 1.0 - train], seed=seed)
+    model = fit_trend(train_rows)
+    return prediction_table(predict_energy(model, test_rows))
+
+
 def fit_trend_by_key(features: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Per-group fit of the same model in closed form; returns ``(fits, predictions)``.
 

@@ -118,15 +118,8 @@ def meter_trend_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_regression_seeded_random_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """The fleet model with MLlib's seeded random 80/20 split of days instead of the hash rule.
-
-    ``randomSplit`` draws per partition, so the split (and the scores) depend on how the feature
-    table is partitioned; the hash rule of the other jobs does not.
-    """
-    feats = trend.daily_features(_daily(spark, tables_dir))
-    train_rows, test_rows = feats.randomSplit([0.8, 0.2], seed=seed)
-    model = trend.fit_trend(train_rows)
-    return trend.prediction_table(trend.predict_energy(model, test_rows))
+    """The fleet model with MLlib's seeded random 80/20 split of days instead of the hash rule."""
+    return trend.seeded_split_predictions(_daily(spark, tables_dir), seed)
 
 
 def _features_sql(keys: str) -> str:

@@ -5,6 +5,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterframe.operators import cleaning, quality, rollups, summary
 from meterframe.schema import CLEAN_COLUMNS, METRIC_NAMES
@@ -114,3 +115,25 @@ def test_late_and_gateway_streams(spark, landing, workdir):
     got = read_upserted(spark, out, ["gateway_id", "window_start"], ["n_rows", "n_undated"])
     assert got.groupBy().sum("n_rows").first()[0] == raw.count()
     assert got.groupBy().sum("n_undated").first()[0] == cleaning.count_undated(raw).first()[0]
+
+
+def test_watermarked_stream_drops_rows_past_the_limit(spark, workdir):
+    raw = read_raw_table(spark, os.path.join(sf_dir("sf0.01"), "raw_readings.parquet"))
+    dated = raw.withColumn("_d", cleaning.parse_date("date_text")).where("_d IS NOT NULL")
+    cut = dated.selectExpr("percentile_approx(_d, 0.5) AS m").first().m
+    on_time = dated.where(dated._d >= cut).drop("_d")
+    late = dated.where(dated._d < F.date_sub(F.lit(cut), 10)).drop("_d")
+    landing = os.path.join(workdir, "in")
+    on_time.write.parquet(os.path.join(workdir, "a"))
+    late.write.parquet(os.path.join(workdir, "b"))
+    out, ckpt = os.path.join(workdir, "t"), os.path.join(workdir, "c")
+    for part in ("a", "b"):
+        os.makedirs(landing, exist_ok=True)
+        for f in glob.glob(os.path.join(workdir, part, "*.parquet")):
+            shutil.copy(f, os.path.join(landing, f"{part}-{os.path.basename(f)}"))
+        q = jobs.start_daily_energy_watermarked(raw_stream(spark, landing), out, ckpt, "2 days", ONCE)
+        q.awaitTermination()
+    got = {r.date: r.kwh for r in spark.read.parquet(out).collect()}
+    want = {r.date: r.kwh for r in rollups.daily_energy(cleaning.clean_readings(on_time)).collect()}
+    assert got and all(d >= cut for d in got)
+    assert all(got[d] == want[d] or abs(got[d] - want[d]) < 1e-9 for d in got)

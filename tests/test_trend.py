@@ -86,3 +86,13 @@ def test_separate_scorers_match_report(spark):
     s = run.scores().first()
     assert math.isclose(trend.score_rmse(run.predictions).first().rmse, s.rmse)
     assert math.isclose(trend.score_r2(run.predictions).first().r2, s.r2)
+
+
+def test_seeded_random_split_predicts_held_out_days(spark):
+    daily = synthetic_daily(spark)
+    preds = trend.seeded_split_predictions(daily, seed=42)
+    rows = preds.collect()
+    assert 0.1 < len(rows) / 730 < 0.3
+    assert all(abs(r.kwh_real - r.kwh_pred) < 1e-6 for r in rows)
+    again = {r.day_idx for r in trend.seeded_split_predictions(daily, seed=42).collect()}
+    assert again == {r.day_idx for r in rows}

@@ -91,7 +91,8 @@ def _staged(job: Callable[[SparkSession, str, str], DataFrame], name: str):
         return job(spark, stage_clean_table(spark, tables_dir), scratch_path(spark, name))
 
     run.__name__ = name
-    run.__doc__ = f"Cleans the raw table into a stored clean table, then runs the {name} job on it."
+    summary_line = (job.__doc__ or "").strip().split("\n")[0]
+    run.__doc__ = f"{summary_line} Stores the clean table first, then runs the report job on it."
     return run
 
 

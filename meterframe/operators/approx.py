@@ -71,6 +71,27 @@ def approx_top_meters(raw: DataFrame, min_share: float = 0.01, max_share_error:
     )
 
 
+def collector_delivery_delay(clean: DataFrame) -> DataFrame:
+    """Per forwarding collector: timed rows, approximate median and 95th percentile of the delay in
+    whole minutes from reading to arrival, and the exact maximum delay."""
+    from meterframe.operators.quality import delay_minutes
+
+    q = F.percentile_approx("delay", [0.5, 0.95], QUANTILE_ACCURACY)
+    return (
+        timed(clean)
+        .select("gateway_id", delay_minutes().alias("delay"))
+        .groupBy("gateway_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"), F.max("delay").alias("max_delay_minutes"))
+        .select(
+            "gateway_id",
+            "n_rows",
+            F.col("q")[0].alias("p50_delay_minutes"),
+            F.col("q")[1].alias("p95_delay_minutes"),
+            "max_delay_minutes",
+        )
+    )
+
+
 def sampled_variability(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Mean, variance and CV of each measure from a Bernoulli sample of the clean readings.
 

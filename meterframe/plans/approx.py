@@ -31,3 +31,8 @@ def approx_top_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_variability(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Mean, variance and CV of each measure from a 1 % sample of the clean readings."""
     return approx.sampled_variability(load_clean(spark, tables_dir), fraction, seed)
+
+
+def collector_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collector, approximate median and 95th percentile of reading-to-arrival delay."""
+    return approx.collector_delivery_delay(load_clean(spark, tables_dir))

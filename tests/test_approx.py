@@ -91,3 +91,15 @@ def test_window_free_ranking(spark, raw):
     assert [(r.rank, r.meter_id) for r in top_meters(clean).orderBy("rank").collect()] == [
         (r.rank, r.meter_id) for r in ranked.orderBy("rank").collect()
     ]
+
+
+def test_collector_delivery_delay(spark, raw):
+    from meterframe.operators.quality import delay_minutes
+
+    clean = clean_readings(raw)
+    vals = {}
+    for r in clean.where("datetime IS NOT NULL").select("gateway_id", delay_minutes().alias("d")).collect():
+        vals.setdefault(r.gateway_id, []).append(r.d)
+    est = approx.collector_delivery_delay(clean).collect()
+    assert {r.gateway_id: (r.n_rows, r.max_delay_minutes) for r in est} == {k: (len(v), max(v)) for k, v in vals.items()}
+    _rank_ok(vals, {r.gateway_id: (r.p50_delay_minutes, r.p95_delay_minutes) for r in est}, (0.5, 0.95))

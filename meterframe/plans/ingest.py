@@ -122,11 +122,9 @@ def incremental_clean_by_batch(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def upsert_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the clean readings into a one-row-per-meter-minute table (twice: idempotent)."""
+    """Merges the clean readings into a one-row-per-meter-minute table and returns it."""
     out = scratch_path(spark, "clean_upsert")
-    clean = load_clean(spark, tables_dir)
-    clean_table.upsert_readings(spark, clean, out)
-    clean_table.upsert_readings(spark, clean, out)
+    clean_table.upsert_readings(spark, load_clean(spark, tables_dir), out)
     return clean_table.scan_partitioned(spark, out).select(*CLEAN_COLUMNS)
 
 

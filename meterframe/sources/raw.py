@@ -6,6 +6,7 @@ so every file is parsed in parallel by the executors.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,15 @@ def spread_narrow_scan(df: DataFrame, by: Sequence[str], min_partitions: int | N
     idle. A large input already scans as many splits and is returned unchanged, so this never adds
     a shuffle at scale. Hashing on near-unique columns spreads rows evenly and, unlike round-robin,
     is deterministic without a sort, so a retried task sees the same rows.
+
+    The spread rows are observed (a row count named ``raw_scan_<id>``, visible to query listeners).
+    The observation also keeps later row filters above the exchange: the optimizer does not move
+    filters through it, so date parsing runs in the spread tasks rather than the single scan task.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *by)
+        spread = df.repartition(target, *by)
+        return spread.observe(f"raw_scan_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
     return df
 
 

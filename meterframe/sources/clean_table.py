@@ -101,17 +101,21 @@ def backfill_partitions(raw: DataFrame, path: str, batch_ids: Sequence[str] | Da
     return touched
 
 
-def incremental_clean(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Cleans and appends the rows of every batch not yet in the table; returns the new batch ids.
+def incremental_clean(spark: SparkSession, raw: DataFrame, path: str) -> int:
+    """Cleans and appends the rows of every batch not yet in the table; returns rows appended.
 
     The table is partitioned by ``batch_id``, so the record of processed batches is the table
     itself: each batch's folder is committed whole by dynamic partition overwrite, a stopped run
-    leaves no partial batch, and a rerun only picks up batches whose folder is absent.
+    leaves no partial batch, and a rerun only picks up batches whose folder is absent. The appended
+    row count is observed during the write.
     """
+    from pyspark.sql import Observation
+
     if path_exists(spark, path):
         done = spark.read.schema(CLEAN_SCHEMA).parquet(path).select("batch_id").distinct()
         raw = raw.join(done, "batch_id", "left_anti")
-    new_rows = clean_readings(raw)
+    appended = Observation("appended_rows")
+    new_rows = clean_readings(raw).observe(appended, F.count(F.lit(1)).alias("n"))
     (
         new_rows.sortWithinPartitions("batch_id")
         .write.mode("overwrite")
@@ -119,7 +123,7 @@ def incremental_clean(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
         .partitionBy("batch_id")
         .parquet(path)
     )
-    return raw.select("batch_id").distinct()
+    return int(appended.get["n"])
 
 
 def latest_delivery(df: DataFrame, keys: Sequence[str] = ("meter_id", "datetime")) -> DataFrame:

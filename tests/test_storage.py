@@ -91,10 +91,11 @@ def test_incremental_runs_never_duplicate(spark, workdir):
     raw = _raw(spark)
     path = os.path.join(workdir, "incremental")
     first_half = raw.where(F.xxhash64("batch_id") % 2 == 0)
-    clean_table.incremental_clean(spark, first_half, path)
-    clean_table.incremental_clean(spark, first_half, path)
-    clean_table.incremental_clean(spark, raw, path)
-    clean_table.incremental_clean(spark, raw, path)
+    first = clean_table.incremental_clean(spark, first_half, path)
+    assert first == clean_readings(first_half).count()
+    assert clean_table.incremental_clean(spark, first_half, path) == 0
+    assert clean_table.incremental_clean(spark, raw, path) == clean_readings(raw).count() - first
+    assert clean_table.incremental_clean(spark, raw, path) == 0
     assert _multiset(clean_table.scan_readings(spark, path)) == _multiset(clean_readings(raw))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterframe.plans.common import with_clean
+from meterframe.plans.fleet import METER_HOURLY_PROFILE_SQL
 from meterframe.plans.quality import DEDUPE_READINGS_SQL, LATE_READINGS_SQL
 from meterframe.plans.reports import HOURLY_PROFILE_SQL, ZONE_TOTALS_SQL
 from meterframe.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, METRIC_NAMES
@@ -62,6 +63,13 @@ def stream_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_upserted(spark, out, ["hour"], list(METRIC_NAMES))
 
 
+def stream_meter_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-meter hour-of-day profile kept up to date as readings arrive."""
+    out, ckpt = _paths(spark, "stream_meter_hourly")
+    run(jobs.start_hourly_profile(raw_stream(spark, raw_source(tables_dir)), out, ckpt, ONCE, ("meter_id",)))
+    return read_upserted(spark, out, ["meter_id", "hour"], list(METRIC_NAMES))
+
+
 def stream_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running whole-period zone energy."""
     out, ckpt = _paths(spark, "stream_zones")
@@ -108,6 +116,7 @@ STREAM_METER_DAILY_ENERGY_SQL = with_clean(
 )
 STREAM_HOURLY_PROFILE_SQL = HOURLY_PROFILE_SQL
 STREAM_ZONE_TOTALS_SQL = ZONE_TOTALS_SQL
+STREAM_METER_HOURLY_PROFILE_SQL = METER_HOURLY_PROFILE_SQL
 STREAM_LATE_READINGS_SQL = LATE_READINGS_SQL
 STREAM_DEDUPE_READINGS_SQL = DEDUPE_READINGS_SQL
 STREAM_GATEWAY_COUNTS_SQL = with_clean(

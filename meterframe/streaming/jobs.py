@@ -64,9 +64,11 @@ def start_daily_energy(
     return _start_upsert(rollups.daily_energy(clean_stream(raw), keys), result_path, checkpoint, trigger)
 
 
-def start_hourly_profile(raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keeps the hour-of-day profile of the seven metrics up to date."""
-    return _start_upsert(rollups.hourly_profile(clean_stream(raw)), result_path, checkpoint, trigger)
+def start_hourly_profile(
+    raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None, keys: Sequence[str] = ()
+) -> StreamingQuery:
+    """Keeps the hour-of-day profile of the seven metrics (per ``keys``) up to date."""
+    return _start_upsert(rollups.hourly_profile(clean_stream(raw), keys), result_path, checkpoint, trigger)
 
 
 def start_zone_totals(raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -137,3 +137,12 @@ def test_watermarked_stream_drops_rows_past_the_limit(spark, workdir):
     want = {r.date: r.kwh for r in rollups.daily_energy(cleaning.clean_readings(on_time)).collect()}
     assert got and all(d >= cut for d in got)
     assert all(got[d] == want[d] or abs(got[d] - want[d]) < 1e-9 for d in got)
+
+
+def test_meter_hourly_stream(spark, landing, workdir):
+    out, ckpt = os.path.join(workdir, "mh"), os.path.join(workdir, "mhc")
+    raw = _run_in_two_halves(spark, landing, lambda s: jobs.start_hourly_profile(s, out, ckpt, ONCE, ("meter_id",)))
+    cols = ["meter_id", "hour", *METRIC_NAMES]
+    want = rollups.hourly_profile(cleaning.clean_readings(raw), ("meter_id",))
+    got = read_upserted(spark, out, ["meter_id", "hour"], list(METRIC_NAMES))
+    assert_frames_match(_pdf(got, cols), _pdf(want, cols))

@@ -79,6 +79,15 @@ def monthly_energy(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return clean.groupBy(*keys, ym["yr"].alias("yr"), ym["mo"].alias("mo")).agg(energy_kwh("kwh_month"))
 
 
+def weekly_energy(clean: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """kWh per group and week (``week_start`` = the Monday of the ISO week of ``date``) with the
+    number of distinct days that have readings; at most seven days per group and week."""
+    week_start = F.date_sub(F.col("date"), weekday_monday0("date"))
+    return clean.groupBy(*keys, week_start.alias("week_start")).agg(
+        energy_kwh("kwh"), F.count_distinct("date").alias("n_days")
+    )
+
+
 def calendar_matrix(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Years as rows and twelve month columns ``m01`` .. ``m12`` of active energy in kWh.
 

@@ -31,6 +31,11 @@ def meter_monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.monthly_energy(load_clean(spark, tables_dir), METER)
 
 
+def meter_weekly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """kWh per meter and ISO week (Monday start) with the number of days reporting."""
+    return rollups.weekly_energy(load_clean(spark, tables_dir), METER)
+
+
 def meter_calendar_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter, a year-by-month matrix of kWh with twelve month columns."""
     return rollups.calendar_matrix(load_clean(spark, tables_dir), METER)
@@ -224,3 +229,10 @@ SELECT meter_id, CAST(datetime AS DATE) AS date, avg(global_active_power) AS mea
 FROM clean WHERE datetime IS NOT NULL GROUP BY 1, 2
 """
 )
+METER_WEEKLY_ENERGY_SQL = with_clean(
+    """
+SELECT meter_id, CAST(date_trunc('week', date) AS DATE) AS week_start, sum(global_active_power) / 60 AS kwh,
+       count(DISTINCT date) AS n_days
+FROM clean GROUP BY 1, 2
+"""
+)

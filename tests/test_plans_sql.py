@@ -10,6 +10,7 @@ CASES = [
     (fleet.meter_daily_metrics, fleet.METER_DAILY_METRICS_SQL),
     (fleet.meter_monthly_energy, fleet.METER_MONTHLY_ENERGY_SQL),
     (fleet.meter_calendar_matrix, fleet.METER_CALENDAR_MATRIX_SQL),
+    (fleet.meter_weekly_energy, fleet.METER_WEEKLY_ENERGY_SQL),
     (fleet.meter_hourly_profile, fleet.METER_HOURLY_PROFILE_SQL),
     (fleet.meter_normalized_hourly_profile, fleet.METER_NORMALIZED_HOURLY_PROFILE_SQL),
     (fleet.meter_weekday_profile, fleet.METER_WEEKDAY_PROFILE_SQL),

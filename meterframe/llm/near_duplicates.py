@@ -13,7 +13,8 @@ shared n-grams:
    region for each of their rarest shared n-grams, as many as ensure that matching sets meet.
 3. Each region's most typical set is its pivot. All members are compared with it exactly.
 4. Members outside the pivot's radius are compared with the others of their region, but only within
-   the windows that sizes, shared n-grams and the triangle inequality leave open.
+   the windows that sizes, the triangle inequality and the parts of the pivot that each lacks leave
+   open.
 """
 
 from __future__ import annotations
@@ -173,49 +174,68 @@ def _open(a: str, b: str, percent: int) -> Column:
     return sizes & ((100 + percent) * F.least(f"{a}shared", f"{b}shared") >= needed)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the exact distance to pairs (a, b) of set keys."""
+def _bits(shingles: Column) -> list[Column]:
+    """Four 64-bit maps with a bit set for each n-gram; n-grams may share one."""
+
+    def mark(k: int) -> Column:
+        own = F.filter(shingles, lambda h: F.shiftright(h, 6).bitwiseAND(3) == k)
+        one = F.lit(1).cast("long")
+        return F.aggregate(
+            own, F.lit(0).cast("long"), lambda a, h: a.bitwiseOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int")))
+        )
+
+    return [mark(k).alias(f"lacks{k}") for k in range(4)]
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, *more: Column) -> DataFrame:
+    """Sizes of intersection (i) and union (u) for pairs (a, b) of set keys."""
     first = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
     overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     both = pairs.join(first, "a").join(second, "b")
-    return both.select("a", "b", overlap.alias("i"), (F.size("of_a") + F.size("of_b") - overlap).alias("u"))
+    return both.select("a", "b", overlap.alias("i"), (F.size("of_a") + F.size("of_b") - overlap).alias("u"), *more)
+
+
+def _pairs_left(placed: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """Pairs within a region that its pivot doesn't settle."""
+    radius = 1 - percent / 100
+    linked = F.col("i") * 100 >= F.col("u") * percent
+    # What a member shares with others outside the pivot: the most that two could have in common there.
+    outside = (F.col("a_shared") - F.col("i")).alias("outside")
+    lacks = [f"lacks{k}" for k in range(4)]
+    known = placed.join(measured, ["a", "b"]).select(
+        "region", "a", "a_n", "a_shared", "b_n", (1 - F.col("i") / F.col("u")).alias("away"), linked.alias("linked"), outside, *lacks
+    )
+    known = keep(known, "known")
+    x = known.where("NOT linked").select("region", *[F.col(c).alias(f"x_{c}") for c in known.columns if c not in ("region", "b_n")])
+    # Of the pivot's n-grams, both can hold at most those that neither lacks.
+    lacking = sum((F.bit_count(F.col(c).bitwiseOR(F.col(f"x_{c}"))) for c in lacks), F.lit(0))
+    most = F.col("b_n") - lacking + F.least("outside", "x_outside")
+    once = F.col("linked") | (F.col("x_a") < F.col("a"))
+    window = F.abs(F.col("x_away") - F.col("away")) <= radius + 1e-9
+    reachable = (100 + percent) * most >= percent * (F.col("a_n") + F.col("x_a_n"))
+    left = x.join(known, "region").where(once & (F.col("x_a") != F.col("a")) & window & _open("x_a_", "a_", percent) & reachable)
+    return left.select(F.least("x_a", "a").alias("a"), F.greatest("x_a", "a").alias("b")).distinct()
 
 
 def links(signed: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all sets reachable over similar ones."""
-    radius = 1 - percent / 100
     candidates = signed.where("shingles IS NOT NULL").dropDuplicates(["set_key"])
     sets = keep(candidates.select("set_key", "n_shingles", "n_shared", "rarest", "shingles"), "sets")
     members = sets.select(
         F.explode("rarest").alias("region"), F.col("set_key").alias("a"), F.col("n_shingles").alias("a_n"),
         F.col("n_shared").alias("a_shared"),
     )
-    typical = F.struct((F.col("a_shared") / F.col("a_n")).alias("share"), "a_n", "a", "a_shared")
+    typical = F.struct((F.col("a_shared") / F.col("a_n")).alias("share"), "a_n", "a")
     pivots = members.groupBy("region").agg(F.max(typical).alias("p"), F.count("*").alias("members")).where("members > 1")
-    pivots = keep(
-        pivots.select("region", F.col("p.a").alias("b"), F.col("p.a_n").alias("b_n"), F.col("p.a_shared").alias("b_shared")),
-        "pivots",
-    )
+    pivots = keep(pivots.select("region", F.col("p.a").alias("b"), F.col("p.a_n").alias("b_n")), "pivots")
     placed = keep(members.join(pivots, "region"), "placed")
 
-    asked = placed.where((F.col("a") != F.col("b")) & _open("a_", "b_", percent)).select("a", "b").distinct()
-    measured = keep(_compare(keep(asked, "pairs"), sets), "measured")
+    asked = keep(placed.where("a != b").select("a", "b").distinct(), "pairs")
+    measured = keep(_compare(asked, sets, *_bits(F.array_except("of_b", "of_a"))), "measured")
+    rest = keep(_pairs_left(placed.where("a != b"), measured, percent), "pairs")
     similar = F.col("i") * 100 >= F.col("u") * percent
-    near = measured.where(similar).select("a", "b")
-
-    # Distances to the pivot, unknown where size alone ruled a match out.
-    away = measured.select("a", "b", (1 - F.col("i") / F.col("u")).alias("away"), similar.alias("linked"))
-    spread = keep(placed.join(away, ["a", "b"], "left"), "spread")
-    outside = spread.where("a != b AND NOT coalesce(linked, false)").select(
-        "region", F.col("a").alias("x"), F.col("a_n").alias("x_n"), F.col("a_shared").alias("x_shared"), F.col("away").alias("x_away")
-    )
-    others = spread.where("a != b").select("region", "a", "a_n", "a_shared", "away", F.coalesce("linked", F.lit(False)).alias("linked"))
-    window = F.coalesce(F.abs(F.col("x_away") - F.col("away")) <= radius + 1e-9, F.lit(True))
-    once = F.col("linked") | (F.col("x") < F.col("a"))
-    left = outside.join(others, "region").where(once & (F.col("x") != F.col("a")) & window & _open("x_", "a_", percent))
-    rest = keep(left.select(F.least("x", "a").alias("a"), F.greatest("x", "a").alias("b")).distinct(), "pairs")
-    return near.union(_compare(rest, sets).where(similar).select("a", "b"))
+    return measured.select("a", "b", "i", "u").union(_compare(rest, sets)).where(similar).select("a", "b")
 
 
 def find_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -22,6 +23,9 @@ from meterframe.llm.words import text_bytes
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Rows decoded in one go, to bound memory.
+ROWS_AT_ONCE = 500
+
 TOKENS_TYPE = "struct<ids: binary, ends: binary>"
 
 
@@ -111,18 +115,22 @@ def decode(ids: Column, ranks: str) -> Column:
 
     def run(values: pa.Array) -> pa.Array:
         flat, starts, lengths = _token_bytes(ranks)
-        data, where = text_bytes_of_binary(values)
-        tokens = data.view("<u4")
-        tokens = np.where(tokens < len(starts), tokens, len(starts))
-        sizes = np.append(lengths, 0)[tokens]
-        sums = np.concatenate([[0], np.cumsum(sizes)])
-        out = binary_column(gather(flat, np.append(starts, 0)[tokens], sizes), sums[where // 4])
-        return pa.array(out.to_pylist(), pa.binary(), mask=values.is_null().to_numpy(False)) if values.null_count else out
+        # An id outside the vocabulary has no bytes.
+        starts, lengths = np.append(starts, 0), np.append(lengths, 0)
+        parts = []
+        for lo in range(0, len(values), ROWS_AT_ONCE):
+            data, where = binary_bytes(values.slice(lo, ROWS_AT_ONCE))
+            tokens = np.minimum(data.view("<u4"), len(starts) - 1)
+            sizes = lengths[tokens]
+            sums = np.concatenate([[0], np.cumsum(sizes)])
+            parts.append(binary_column(gather(flat, starts[tokens], sizes), sums[where // 4]))
+        found = pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        return pc.if_else(values.is_valid(), found, pa.scalar(None, pa.binary())) if values.null_count else found
 
     return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
 
-def text_bytes_of_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column end to end, and where each value starts; null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = values.buffers()

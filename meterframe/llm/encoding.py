@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from meterframe.llm.words import LOWER, SPACE, RangeHash, byte_codes, find_words, text_bytes
 
-# Distinct runs that one worker remembers; with about five ids each, some 100 MB.
-MOST_RUNS = 2_000_000
+# Distinct runs that one worker remembers; with about five ids each, some 70 MB.
+MOST_RUNS = 1_500_000
 PIECE_BYTES = 4 << 20
 
 
@@ -48,7 +48,10 @@ def run_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     third = np.where(ends >= 3, data[ends - 3], 0)
     wide = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3) & np.isin(second, (0x80, 0x81, 0x9A, 0xA0)))
     control = (last >= 0x1C) & (last <= 0x1F)
-    return np.unique(np.concatenate([ends[~(wide | control)], offsets]))
+    marks = np.zeros(len(data) + 1, dtype=bool)
+    marks[ends[~(wide | control)]] = True
+    marks[offsets] = True
+    return np.flatnonzero(marks)
 
 
 class RunEncoder:

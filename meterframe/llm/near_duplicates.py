@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterframe.llm.components import roots
 from meterframe.llm.tables import keep
-from meterframe.llm.words import LOWER, RangeHash, byte_codes, find_words, mix, text_bytes
+from meterframe.llm.words import LOWER, RangeHash, byte_codes, distinct, find_words, mix, text_bytes
 
 # Text in one block of documents, and how many blocks' n-grams share one counting task.
 BLOCK_BYTES = 4 << 20
@@ -50,7 +50,7 @@ class Shingles:
         sets = []
         for lo, hi in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             if hi - lo >= size:
-                sets.append(np.unique(windows[lo : hi - size + 1]))
+                sets.append(distinct(windows[lo : hi - size + 1]))
             else:
                 sets.append(codes.between(np.array([lo]), np.array([hi])) if hi > lo else windows[:0])
         self.bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
@@ -122,7 +122,7 @@ def _sign_block(table: pa.Table, classes: pa.Table, size: int, percent: int) ->
     known = np.zeros(0, dtype=np.uint8)
     if classes.num_rows:
         known = np.frombuffer(b"".join(classes.sort_by("part")["classes"].to_pylist()), dtype=np.uint8)
-    class_of = known[np.searchsorted(shingles.counted()[0], shingles.flat)]
+    class_of = known[np.searchsorted(distinct(shingles.flat), shingles.flat)]
     n_shared, rarest, sets = [], [], []
     for lo, hi in zip(shingles.bounds[:-1].tolist(), shingles.bounds[1:].tolist()):
         own, n = class_of[lo:hi], hi - lo

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.llm.words import SPACE, RangeHash, Words, byte_codes, covered, find_words, mix, owners, per_text, pieces
+from meterframe.llm.words import SPACE, RangeHash, Words, byte_codes, covered, distinct, find_words, mix, owners, per_text, pieces
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -69,7 +69,7 @@ _MEMBERS = np.array([[w in words for w in _KNOWN] for words in COMMON_WORDS.valu
 def _repeated_lines(words: Words) -> np.ndarray:
     """Lines holding a word that equal an earlier line of their text, by text."""
     breaks = np.flatnonzero(words.data == 10)
-    starts = np.union1d(words.offsets[:-1], breaks + 1)
+    starts = distinct(np.concatenate([words.offsets[:-1], breaks + 1]))
     ends = np.append(starts[1:], len(words.data))
     ends -= np.isin(ends - 1, breaks) & (ends > starts)
     text = np.searchsorted(words.offsets, starts, side="right") - 1

@@ -133,6 +133,14 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, int,
         lo = hi
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order, by sorting, which beats NumPy's hash table here."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values[bounds[i] : bounds[i + 1]]`` for every text."""
     sums = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)

@@ -92,13 +92,18 @@ def collector_delivery_delay(clean: DataFrame) -> DataFrame:
     )
 
 
-def sampled_variability(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Mean, variance and CV of each measure from a Bernoulli sample of the clean readings.
+def sample_rows(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Rows of stored files, each taken independently with probability ``fraction``.
 
-    Each row enters independently with probability ``fraction``; the same seed and input layout
-    give the same sample.
+    A row's chance comes from the seed, its file's name and its place in the file, so the sample is
+    the same however the input is split, and equal rows are still drawn one by one.
     """
-    sample = clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return stored.where(draw < int(fraction * (1 << 32)))
+
+
+def sampled_variability(sample: DataFrame) -> DataFrame:
+    """Mean, variance and CV of each measure over a sample of the clean readings."""
     aggs = []
     for c in MEASURES:
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"), F.var_samp(c).alias(f"{c}__var")]

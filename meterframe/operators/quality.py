@@ -7,7 +7,7 @@ collector forwarding a third of all rows only adds one partial row per input par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterframe.functions.parsing import measure_class, parse_date, trimmed_length
@@ -51,15 +51,18 @@ def orphan_readings(raw: DataFrame, meters: DataFrame) -> DataFrame:
 def duplicate_readings(clean: DataFrame) -> DataFrame:
     """Meter-minutes delivered more than once: copies, distinct measure versions and batches."""
     versions = F.struct(*MEASURES)
+    # Most minutes have one row; dropping them first keeps the distinct counts to the few others.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("meter_id", "datetime"))
     return (
         timed(clean)
+        .select("meter_id", "datetime", *MEASURES, "batch_id", copies.alias("copies"))
+        .where(F.col("copies") >= 2)
         .groupBy("meter_id", "datetime")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(versions).alias("n_versions"),
             F.count_distinct("batch_id").alias("n_batches"),
         )
-        .where(F.col("n_rows") >= 2)
     )
 
 
@@ -67,14 +70,12 @@ def dedupe_readings(clean: DataFrame) -> DataFrame:
     """Keeps one copy of each reading: the earliest received, then smallest batch and collector.
 
     Copies are rows equal in meter, date, clock text and all seven measures (NULL equal to NULL);
-    readings that differ in any measure are all kept. One ``min(struct)`` aggregation, so copies
-    are merged map-side; applying it again changes nothing.
+    readings that differ in any measure are all kept. One shuffle and one sort number the copies of
+    each reading; applying it again changes nothing.
     """
     keys = ["meter_id", "date", "time_text", "datetime", *MEASURES]
-    first = F.min(F.struct("received_at", "batch_id", "gateway_id")).alias("f")
-    return clean.groupBy(*keys).agg(first).select(
-        *[F.col(f"f.{c}").alias(c) if c in ("received_at", "batch_id", "gateway_id") else F.col(c) for c in CLEAN_COLUMNS]
-    )
+    order = Window.partitionBy(*keys).orderBy("received_at", "batch_id", "gateway_id")
+    return clean.withColumn("copy", F.row_number().over(order)).where(F.col("copy") == 1).select(*CLEAN_COLUMNS)
 
 
 def daily_coverage(clean: DataFrame) -> DataFrame:
@@ -100,7 +101,9 @@ def daily_coverage(clean: DataFrame) -> DataFrame:
 
 def delay_minutes():
     """Whole minutes from reading time to arrival, both wall-clock values without zone."""
-    return F.timestamp_diff("MINUTE", F.col("datetime"), F.col("received_at"))
+    delay = F.col("received_at") - F.col("datetime")
+    days, hours, minutes = (F.extract(F.lit(part), delay).cast("long") for part in ("DAY", "HOUR", "MINUTE"))
+    return days * MINUTES_PER_DAY + hours * 60 + minutes
 
 
 def late_readings(clean: DataFrame, max_delay_minutes: int = MINUTES_PER_DAY) -> DataFrame:
@@ -146,8 +149,3 @@ def invalid_measure_counts(raw: DataFrame) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows))
-
-
-def undated_flag():
-    """True for a raw row whose date text gives no valid date."""
-    return parse_date("date_text").isNull()

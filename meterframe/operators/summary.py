@@ -63,10 +63,6 @@ def zone_totals(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def unmetered_energy(totals: DataFrame) -> DataFrame:
-    """The unmetered remainder ``other_kwh`` of a ``zone_totals`` table."""
-    return totals.select("other_kwh")
-
 
 def zone_shares(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Four rows per group, ``(zone, kwh, pct)``, pct being the share of total active energy."""

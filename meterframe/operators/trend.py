@@ -48,19 +48,11 @@ MIN_TRAIN_DAYS = 10
 def day_index(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Adds ``t_idx``: zero-based position of ``date`` among the group's dates, ascending.
 
-    Computed per year (a window over at most 366 rows per group and year) plus the number of dates
-    in earlier years, so even the fleet-wide series is indexed in parallel rather than in one task.
+    One window per group over one row per date, so a series of any meter or of the whole fleet has at
+    most a few thousand rows, and the input is read once.
     """
-    d = daily.withColumn("_yr", F.year("date"))
-    w_year = Window.partitionBy(*keys, "_yr")
-    d = d.withColumns(
-        {"_pos": F.row_number().over(w_year.orderBy("date")) - 1, "_n": F.count(F.lit(1)).over(w_year)}
-    )
-    years = d.groupBy(*keys, "_yr").agg(F.first("_n").alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_yr").rowsBetween(Window.unboundedPreceding, -1)
-    years = years.select(*keys, "_yr", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    out = d.join(years, [*keys, "_yr"]).withColumn("t_idx", (F.col("_off") + F.col("_pos")).cast("long"))
-    return out.drop("_yr", "_pos", "_n", "_off")
+    order = Window.partitionBy(*keys).orderBy("date")
+    return daily.withColumn("t_idx", (F.row_number().over(order) - 1).cast("long"))
 
 
 def calendar_features(df: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterframe.operators import approx, rollups
-from meterframe.plans.common import load_clean, load_raw
+from meterframe.operators.cleaning import clean_readings
+from meterframe.plans.common import load_clean, load_raw, table_path
+from meterframe.sources.raw import typed_raw
 
 
 def approx_daily_energy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ def approx_top_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_variability(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Mean, variance and CV of each measure from a 1 % sample of the clean readings."""
-    return approx.sampled_variability(load_clean(spark, tables_dir), fraction, seed)
+    stored = spark.read.parquet(table_path(tables_dir, "raw_readings"))
+    return approx.sampled_variability(clean_readings(typed_raw(approx.sample_rows(stored, fraction, seed))))
 
 
 def collector_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:

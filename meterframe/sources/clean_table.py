@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from meterframe.operators.cleaning import clean_readings
 from meterframe.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MEASURES
-from meterframe.sources.paths import path_exists, remove_own_folder, scratch_path
+from meterframe.sources.paths import path_exists
 
 PARTITIONED_SCHEMA = T.StructType(
     [*CLEAN_SCHEMA.fields, T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType())]
@@ -64,13 +64,19 @@ def with_year_month(clean: DataFrame) -> DataFrame:
     return clean.withColumns({"yr": F.year("date"), "mo": F.month("date")})
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Gathers the rows of a month for writing, so the number of files follows the amount of data.
+
+    Adaptive execution splits the tasks of large months and joins those of small ones.
+    """
+    return df.hint("rebalance", F.col("yr"), F.col("mo")).sortWithinPartitions("yr", "mo")
+
+
 def write_partitioned(clean: DataFrame, path: str) -> None:
     """Stores clean readings in one folder per year and month of ``date``, replacing earlier output.
 
-    There is no shuffle by month: a month holding a third of all rows is still written by every
-    task in parallel; rows are only sorted within each task so it keeps one open file at a time.
     """
-    write_readings(with_year_month(clean).sortWithinPartitions("yr", "mo"), path, ("yr", "mo"))
+    write_readings(by_month(with_year_month(clean)), path, ("yr", "mo"))
 
 
 def scan_partitioned(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +98,7 @@ def backfill_partitions(raw: DataFrame, path: str, batch_ids: Sequence[str] | Da
     touched = chosen.select("yr", "mo").distinct()
     rebuilt = clean.join(F.broadcast(touched), ["yr", "mo"], "left_semi")
     (
-        rebuilt.sortWithinPartitions("yr", "mo")
+        by_month(rebuilt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("yr", "mo")
@@ -139,27 +145,35 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("meter_id", "datetime"
 def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     """Merges clean readings into a table with one row per meter and minute.
 
-    Incoming rows without a timestamp are left out. Only the year-month partitions that incoming
-    keys touch are read, merged with ``latest_delivery`` and swapped in by dynamic partition
-    overwrite. The merged rows are first written as a staging table under the shared checkpoint
-    folder, which cuts the read-then-overwrite dependency and gives a rerun a stable input; the
-    staging table is removed once the swap has committed. Rerunning with the same input, or merging
-    pieces in any order, gives the same table.
+    Incoming rows without a timestamp are left out. Only the months that incoming keys touch are read,
+    merged with ``latest_delivery`` and swapped in. The merged rows first go to a staging table beside
+    the table, ``<path>.staging``. A run that stops during the swap may leave a month missing; the next
+    run finds the complete staging table and swaps it in again before it merges anything. Rerunning
+    with the same input, or merging pieces in any order, gives the same table.
     """
+    staging = f"{path.rstrip('/')}.staging"
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        swap_months(spark, staging, path)
     timed = with_year_month(incoming.where(F.col("datetime").isNotNull()))
     merged_in = timed.select(*CLEAN_COLUMNS, "yr", "mo")
     if path_exists(spark, path):
         touched = timed.select("yr", "mo").distinct()
         current = scan_partitioned(spark, path).join(F.broadcast(touched), ["yr", "mo"], "left_semi")
         merged_in = current.select(*CLEAN_COLUMNS, "yr", "mo").unionByName(merged_in)
-    staging = scratch_path(spark, "upsert-staging")
-    with_year_month(latest_delivery(merged_in.select(*CLEAN_COLUMNS))).write.parquet(staging)
+    merged = with_year_month(latest_delivery(merged_in.select(*CLEAN_COLUMNS)))
+    merged.write.mode("overwrite").parquet(staging)
+    swap_months(spark, staging, path)
+    # An empty staging table marks the swap as done.
+    spark.createDataFrame([], PARTITIONED_SCHEMA).write.mode("overwrite").parquet(staging)
+
+
+def swap_months(spark: SparkSession, staging: str, path: str) -> None:
+    """Replaces the months of a table that a staging table holds."""
     merged = spark.read.schema(PARTITIONED_SCHEMA).parquet(staging)
     (
-        merged.sortWithinPartitions("yr", "mo")
+        by_month(merged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("yr", "mo")
         .parquet(path)
     )
-    remove_own_folder(spark, staging)

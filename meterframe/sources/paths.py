@@ -55,20 +55,6 @@ def copy_file(spark: SparkSession, src: str, dst_dir: str) -> str:
     return target.toString()
 
 
-def list_data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
-    """Data files directly or recursively under a folder, skipping hidden and marker files."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        base = name.rsplit("/", 1)[-1]
-        if name.endswith(suffix) and not base.startswith(("_", ".")):
-            out.append(name)
-    return out
-
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a scratch folder this library created in the same run (never an input path)."""

@@ -6,7 +6,6 @@ so every file is parsed in parallel by the executors.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,31 +19,14 @@ RECEIVED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _TEXT_COLUMNS = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
-def spread_narrow_scan(df: DataFrame, by: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-repartitions a scan that yields fewer splits than the cluster can run at once.
-
-    Parsing raw text is the costly step of every job. A delivery stored as one unsplittable file
-    (or one Parquet row group) would otherwise be parsed by a single task while the other cores
-    idle. A large input already scans as many splits and is returned unchanged, so this never adds
-    a shuffle at scale. Hashing on near-unique columns spreads rows evenly and, unlike round-robin,
-    is deterministic without a sort, so a retried task sees the same rows.
-
-    The spread rows are observed (a row count named ``raw_scan_<id>``, visible to query listeners).
-    The observation also keeps later row filters above the exchange: the optimizer does not move
-    filters through it, so date parsing runs in the spread tasks rather than the single scan task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        spread = df.repartition(target, *by)
-        return spread.observe(f"raw_scan_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
-    return df
+def typed_raw(df: DataFrame) -> DataFrame:
+    """The columns of ``RAW_SCHEMA`` in their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw readings stored as Parquet, projected and typed as ``RAW_SCHEMA``."""
-    df = spark.read.parquet(path)
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
-    return spread_narrow_scan(typed, ("received_at", "batch_id", "time_text"))
+    return typed_raw(spark.read.parquet(path))
 
 
 def csv_options(sep: str = ";") -> dict[str, str]:

@@ -70,11 +70,21 @@ def test_top_meters(spark, raw):
     assert all(abs(got[m] - exact[m]) <= 0.005 * n for m in got)
 
 
-def test_sampled_variability_is_reproducible_and_close(spark, raw):
+def test_sampled_variability_is_reproducible_and_close(spark, raw, workdir):
+    raw.coalesce(1).write.parquet(f"{workdir}/raw")
+
+    def sample():
+        return approx.sample_rows(spark.read.parquet(f"{workdir}/raw"), 0.2, seed=7)
+
+    a = approx.sampled_variability(clean_readings(sample())).orderBy("metric").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = sorted(map(str, sample().collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sorted(map(str, sample().collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     clean = clean_readings(raw)
-    a = approx.sampled_variability(clean, 0.2, seed=7).orderBy("metric").collect()
-    b = approx.sampled_variability(clean, 0.2, seed=7).orderBy("metric").collect()
-    assert a == b
     full = {r.metric: r for r in summary.metric_variability(clean).collect()}
     for r in a:
         if r.n_sampled >= 1000:

@@ -82,18 +82,13 @@ def test_results_do_not_depend_on_settings(spark, settings):
             spark.conf.set(k, v)
 
 
-def test_narrow_scan_spread(spark):
-    from pyspark.sql import functions as F
-
-    from meterframe.sources.raw import spread_narrow_scan
-
-    raw = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "raw_readings.parquet"))
-    assert spread_narrow_scan(raw, ("received_at",), min_partitions=1) is raw
-    spread = spread_narrow_scan(raw, ("received_at", "batch_id"), min_partitions=64)
-    filtered = cleaning.clean_readings(spread)
-    plan = plan_of(filtered)
-    exchange_at = plan.index("Exchange hashpartitioning(received_at")
-    filter_at = plan.index("Filter")
-    assert filter_at < exchange_at, "row filter must run after the spreading exchange"
-    assert filtered.count() == cleaning.clean_readings(raw).count()
-    assert spread.agg(F.count(F.lit(1))).first()[0] == raw.count()
+def test_registered_report_reads_two_columns_and_shuffles_once(spark):
+    plan = plan_of(reports.daily_energy(spark, sf_dir("sf0.001")))
+    assert "ReadSchema: struct<date_text:string,global_active_power:string>" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_trend_features_read_the_input_once(spark):
+    from meterframe.plans import trend
+
+    assert plan_of(trend.daily_features(spark, sf_dir("sf0.001"))).count("FileScan parquet") == 1

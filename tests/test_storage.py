@@ -4,6 +4,7 @@ import glob
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterframe.operators.cleaning import clean_readings
@@ -114,3 +115,33 @@ def test_upsert_is_order_free_and_idempotent(spark, workdir):
     assert _multiset(r1) == _multiset(r2)
     assert r1.groupBy("meter_id", "datetime").count().where("count > 1").count() == 0
     assert r1.count() == clean.where("datetime IS NOT NULL").select("meter_id", "datetime").distinct().count()
+
+
+def test_upsert_finishes_an_interrupted_swap(spark, workdir, monkeypatch):
+    clean = clean_readings(_raw(spark))
+    table, swap = os.path.join(workdir, "stopped"), clean_table.swap_months
+    first = clean.where("meter_id % 2 = 0")
+    clean_table.upsert_readings(spark, first, table)
+    n_first = clean_table.scan_partitioned(spark, table).count()
+
+    def stop_midway(session, staging, path):
+        if session.read.parquet(staging).isEmpty():
+            return
+        # As if the run had ended after a month was deleted and before the new one was in place.
+        month = next(d for d, _, files in os.walk(path) if any(f.endswith(".parquet") for f in files))
+        os.rename(month, os.path.join(workdir, "_lost"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(clean_table, "swap_months", stop_midway)
+    with pytest.raises(RuntimeError):
+        clean_table.upsert_readings(spark, first, table)
+    monkeypatch.setattr(clean_table, "swap_months", swap)
+    clean_table.upsert_readings(spark, first.limit(0), table)
+    assert clean_table.scan_partitioned(spark, table).count() == n_first
+
+
+def test_file_count_follows_data_not_tasks(spark, workdir):
+    clean = clean_readings(_raw(spark))
+    clean_table.write_partitioned(clean.repartition(8), os.path.join(workdir, "months"))
+    files = [d for d, _, names in os.walk(os.path.join(workdir, "months")) for n in names if n.endswith(".parquet")]
+    assert len(files) == len(set(files))

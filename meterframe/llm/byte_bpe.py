@@ -8,22 +8,24 @@ the bytes of all tokens first, which puts split characters together again.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
 from meterframe.llm.encoding import RunEncoder, binary_column, gather
+from meterframe.llm.tables import id_and_text
 from meterframe.llm.words import text_bytes
 
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Rows decoded in one go, to bound memory.
+# Rows handled in one go, to bound memory.
 ROWS_AT_ONCE = 500
 
 TOKENS_TYPE = "struct<ids: binary, ends: binary>"
@@ -92,6 +94,31 @@ def character_ends(texts: pa.Array, ids: np.ndarray, bounds: np.ndarray, token_l
     return (begun[np.cumsum(token_lengths[ids])] - begun[offsets[:-1]][rows]).astype("<u4")
 
 
+def encode_texts(texts: pa.Array, ranks: str, pattern: str = SPLIT_PATTERN, offsets: bool = True) -> pa.Array:
+    """Structs of token ids and their ends for a column of texts; see ``encode``."""
+    ids, bounds = _encoder(ranks, pattern).encode(texts)
+    ends = pa.nulls(len(texts), pa.binary())
+    if offsets:
+        ends = binary_column(character_ends(texts, ids, bounds, _token_bytes(ranks)[2]), bounds)
+    return pa.StructArray.from_arrays([binary_column(ids, bounds), ends], names=["ids", "ends"])
+
+
+def decode_ids(values: pa.Array, ranks: str) -> pa.Array:
+    """The bytes of a column of token ids; see ``decode``."""
+    flat, starts, lengths = _token_bytes(ranks)
+    # An id outside the vocabulary has no bytes.
+    starts, lengths = np.append(starts, 0), np.append(lengths, 0)
+    parts = []
+    for lo in range(0, len(values), ROWS_AT_ONCE):
+        data, where = binary_bytes(values.slice(lo, ROWS_AT_ONCE))
+        tokens = np.minimum(data.view("<u4"), len(starts) - 1)
+        sizes = lengths[tokens]
+        sums = np.concatenate([[0], np.cumsum(sizes)])
+        parts.append(binary_column(gather(flat, starts[tokens], sizes), sums[where // 4]))
+    found = pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+    return pc.if_else(values.is_valid(), found, pa.scalar(None, pa.binary())) if values.null_count else found
+
+
 def encode(text: Column, ranks: str, pattern: str = SPLIT_PATTERN, offsets: bool = True) -> Column:
     """Token ids of each whole text, without special tokens, and where tokens end in it.
 
@@ -101,11 +128,7 @@ def encode(text: Column, ranks: str, pattern: str = SPLIT_PATTERN, offsets: bool
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        ids, bounds = _encoder(ranks, pattern).encode(texts)
-        ends = pa.nulls(len(texts), pa.binary())
-        if offsets:
-            ends = binary_column(character_ends(texts, ids, bounds, _token_bytes(ranks)[2]), bounds)
-        return pa.StructArray.from_arrays([binary_column(ids, bounds), ends], names=["ids", "ends"])
+        return encode_texts(texts, ranks, pattern, offsets)
 
     return F.arrow_udf(run, TOKENS_TYPE).asNondeterministic()(text)
 
@@ -114,22 +137,25 @@ def decode(ids: Column, ranks: str) -> Column:
     """The bytes that token ids stand for; null ids give null, unknown ids nothing."""
 
     def run(values: pa.Array) -> pa.Array:
-        flat, starts, lengths = _token_bytes(ranks)
-        # An id outside the vocabulary has no bytes.
-        starts, lengths = np.append(starts, 0), np.append(lengths, 0)
-        parts = []
-        for lo in range(0, len(values), ROWS_AT_ONCE):
-            data, where = binary_bytes(values.slice(lo, ROWS_AT_ONCE))
-            tokens = np.minimum(data.view("<u4"), len(starts) - 1)
-            sizes = lengths[tokens]
-            sums = np.concatenate([[0], np.cumsum(sizes)])
-            parts.append(binary_column(gather(flat, starts[tokens], sizes), sums[where // 4]))
-        found = pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-        return pc.if_else(values.is_valid(), found, pa.scalar(None, pa.binary())) if values.null_count else found
+        return decode_ids(values, ranks)
 
     return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
 
+def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """doc_id, the token ids of every text, and the bytes decoded from them, in one bounded pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(lo, ROWS_AT_ONCE)
+                ids = encode_texts(part.column(1), ranks, offsets=False).field("ids")
+                columns = [part.column(0), ids, decode_ids(ids, ranks)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+
+    return id_and_text(docs).mapInArrow(run, "doc_id long, ids binary, decoded binary")
+
+
 def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column end to end, and where each value starts; null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

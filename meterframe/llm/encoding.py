@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from meterframe.llm.words import LOWER, SPACE, RangeHash, byte_codes, find_words, text_bytes
 
-# Distinct runs that one worker remembers; with about five ids each, some 70 MB.
-MOST_RUNS = 1_500_000
+# Distinct runs that one worker remembers; with about five ids each, some 90 MB.
+MOST_RUNS = 2_500_000
 PIECE_BYTES = 4 << 20
 
 
@@ -74,8 +74,8 @@ class RunEncoder:
 
     def _forget(self) -> None:
         self._hashes = np.zeros(0, dtype=np.uint64)
-        self._starts = np.zeros(0, dtype=np.int64)
-        self._lengths = np.zeros(0, dtype=np.int64)
+        self._starts = np.zeros(0, dtype=np.int32)
+        self._lengths = np.zeros(0, dtype=np.int32)
         self._flat = np.zeros(0, dtype="<u4")
 
     def _learn(self, hashes: np.ndarray, runs: list[str]) -> None:
@@ -119,7 +119,7 @@ class RunEncoder:
             at = first[new]
             self._learn(hashes[new], [raw[s:e].decode() for s, e in zip(starts[at].tolist(), ends[at].tolist())])
         at = np.searchsorted(self._hashes, hashes)[which]
-        lengths = self._lengths[at]
+        lengths = self._lengths[at].astype(np.int64)
         ids = gather(self._flat, self._starts[at], lengths)
         sums = np.concatenate([[0], np.cumsum(lengths)])
         return ids, sums[np.searchsorted(runs, offsets)]

@@ -85,13 +85,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes every document with a byte-level vocabulary and decodes its ids again."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    docs = id_and_text(load(spark, tables_dir, "documents"))
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks, offsets=False)["ids"].alias("ids"))
-    return encoded.select(
+    return byte_bpe.round_trip(load(spark, tables_dir, "documents"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

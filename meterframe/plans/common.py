@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterframe.operators.cleaning import clean_readings
 from meterframe.schema import MEASURES
 from meterframe.sources.clean_table import write_readings
-from meterframe.sources.paths import scratch_path
+from meterframe.sources.paths import temporary_folder
 from meterframe.sources.raw import read_raw_table
 
 
@@ -36,11 +39,12 @@ def load_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_readings(load_raw(spark, tables_dir))
 
 
-def stage_clean_table(spark: SparkSession, tables_dir: str) -> str:
-    """Writes the clean table to a new folder under the checkpoint root and returns its path."""
-    path = scratch_path(spark, "clean")
-    write_readings(load_clean(spark, tables_dir), path)
-    return path
+@contextmanager
+def staged_clean_table(spark: SparkSession, tables_dir: str) -> Iterator[str]:
+    """Path of a stored clean table that lasts as long as the block; keep no lazy reads of it."""
+    with temporary_folder(spark, "clean") as path:
+        write_readings(load_clean(spark, tables_dir), path)
+        yield path
 
 
 SQL_NUMBER_PATTERN = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"

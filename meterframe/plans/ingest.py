@@ -118,7 +118,7 @@ def incremental_clean_by_batch(spark: SparkSession, tables_dir: str) -> DataFram
     raw = load_raw(spark, tables_dir)
     clean_table.incremental_clean(spark, raw, out)
     clean_table.incremental_clean(spark, raw, out)
-    return clean_table.scan_readings(spark, out)
+    return clean_table.scan_incremental(spark, out)
 
 
 def upsert_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

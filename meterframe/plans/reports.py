@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterframe.operators import rollups, summary
-from meterframe.plans.common import load_clean, stage_clean_table, with_clean
+from meterframe.plans.common import load_clean, staged_clean_table, with_clean
 from meterframe.schema import MEASURES
 from meterframe.sources.clean_table import scan_readings, write_readings
 from meterframe.sources.paths import scratch_path
@@ -88,7 +88,8 @@ def weekday_job(spark: SparkSession, clean_path: str, out_path: str) -> DataFram
 
 def _staged(job: Callable[[SparkSession, str, str], DataFrame], name: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return job(spark, stage_clean_table(spark, tables_dir), scratch_path(spark, name))
+        with staged_clean_table(spark, tables_dir) as clean_path:
+            return job(spark, clean_path, scratch_path(spark, name))
 
     run.__name__ = name
     summary_line = (job.__doc__ or "").strip().split("\n")[0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from meterframe.operators import rollups, trend
-from meterframe.plans.common import load_clean, stage_clean_table, with_clean
+from meterframe.plans.common import load_clean, staged_clean_table, with_clean
 from meterframe.sources.clean_table import scan_readings
 from meterframe.sources.paths import scratch_path
 
@@ -71,20 +71,23 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
 def daily_trend_job(spark: SparkSession, clean_path: str, csv_path: str) -> tuple[DataFrame, dict, DataFrame]:
     """Fits the fleet model on the clean table at ``clean_path``.
 
-    Logs RMSE and R-squared, writes the test rows as CSV and returns ``(predictions, scores, last60)``.
+    Logs RMSE and R-squared, writes the test rows as CSV to ``csv_path`` and the last 60 of them, for the
+    chart, to ``<csv_path>_latest``. Returns ``(predictions, scores, last60)``, both tables as stored.
     """
+    latest_path = f"{csv_path.rstrip('/')}_latest"
     run = trend.run_trend(rollups.daily_energy(scan_readings(spark, clean_path)))
-    preds = run.predictions.cache()
     scores = run.scores().first().asDict()
     log.info("trend model: RMSE %s kWh, R2 %s over %s test days", scores["rmse"], scores["r2"], scores["n_test"])
-    write_predictions_csv(preds, csv_path)
-    return preds, scores, trend.latest_predictions(preds)
+    write_predictions_csv(run.predictions, csv_path)
+    write_predictions_csv(trend.latest_predictions(run.predictions), latest_path)
+    run.features.unpersist()
+    return read_predictions_csv(spark, csv_path), scores, read_predictions_csv(spark, latest_path)
 
 
 def daily_trend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the clean table, fits the fleet model on it and returns the test-day predictions."""
-    preds, _, _ = daily_trend_job(spark, stage_clean_table(spark, tables_dir), scratch_path(spark, "trend_csv"))
-    return preds
+    with staged_clean_table(spark, tables_dir) as clean_path:
+        return daily_trend_job(spark, clean_path, scratch_path(spark, "trend_csv"))[0]
 
 
 def latest_predictions(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from meterframe.sources.paths import path_exists
 PARTITIONED_SCHEMA = T.StructType(
     [*CLEAN_SCHEMA.fields, T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType())]
 )
+LOADS_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("load", T.IntegerType())])
 
 
 def scan_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -41,8 +42,6 @@ def write_counted(df: DataFrame, path: str) -> int:
 
     The count is observed while the write runs, not by a second scan of the input.
     """
-    from pyspark.sql import Observation
-
     obs = Observation("rows_written")
     write_readings(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
     return int(obs.get["n"])
@@ -73,9 +72,7 @@ def by_month(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(clean: DataFrame, path: str) -> None:
-    """Stores clean readings in one folder per year and month of ``date``, replacing earlier output.
-
-    """
+    """Stores clean readings in one folder per year and month of ``date``, replacing earlier output."""
     write_readings(by_month(with_year_month(clean)), path, ("yr", "mo"))
 
 
@@ -110,28 +107,36 @@ def backfill_partitions(raw: DataFrame, path: str, batch_ids: Sequence[str] | Da
 def incremental_clean(spark: SparkSession, raw: DataFrame, path: str) -> int:
     """Cleans and appends the rows of every batch not yet in the table; returns rows appended.
 
-    The table is partitioned by ``batch_id``, so the record of processed batches is the table
-    itself: each batch's folder is committed whole by dynamic partition overwrite, a stopped run
-    leaves no partial batch, and a rerun only picks up batches whose folder is absent. The appended
-    row count is observed during the write.
+    Each run adds one folder, ``load=<number>``, that is moved into place whole. It holds the clean rows
+    and, for every batch taken, a row with nothing but its ``batch_id`` as the record that it is done. So
+    a stopped run leaves neither rows nor records, and a batch without valid dates is read only once.
+    Rows without a batch id count as one batch. Read the table with ``scan_incremental``.
     """
-    from pyspark.sql import Observation
-
+    load = 0
     if path_exists(spark, path):
-        done = spark.read.schema(CLEAN_SCHEMA).parquet(path).select("batch_id").distinct()
-        raw = raw.join(done, "batch_id", "left_anti")
+        stored = spark.read.schema(LOADS_SCHEMA).parquet(path)
+        load = (stored.agg(F.max("load")).first()[0] or 0) + 1
+        done = stored.where(F.col("date").isNull()).select(F.col("batch_id").alias("done_id"))
+        raw = raw.join(done, F.col("batch_id").eqNullSafe(F.col("done_id")), "left_anti")
     appended = Observation("appended_rows")
-    new_rows = clean_readings(raw).observe(appended, F.count(F.lit(1)).alias("n"))
+    rows = clean_readings(raw).observe(appended, F.count(F.lit(1)).alias("n"))
+    records = raw.select("batch_id").distinct()
     (
-        new_rows.sortWithinPartitions("batch_id")
+        rows.unionByName(records, allowMissingColumns=True)
+        .withColumn("load", F.lit(load))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("load")
         .parquet(path)
     )
     return int(appended.get["n"])
 
 
+def scan_incremental(spark: SparkSession, path: str) -> DataFrame:
+    """The clean readings of a table kept by ``incremental_clean``."""
+    return scan_readings(spark, path).where(F.col("date").isNotNull())
+
+
 def latest_delivery(df: DataFrame, keys: Sequence[str] = ("meter_id", "datetime")) -> DataFrame:
     """One row per key: the latest ``received_at``, then the greatest ``batch_id``, then the row
     greatest by its seven measures in column order (NULL lowest). A max aggregate, so it is

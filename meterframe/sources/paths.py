@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/meterframe/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the checkpoint root that is deleted when the block ends."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
@@ -53,13 +66,3 @@ def copy_file(spark: SparkSession, src: str, dst_dir: str) -> str:
     target = jvm.org.apache.hadoop.fs.Path(d, s.getName())
     jvm.org.apache.hadoop.fs.FileUtil.copy(s.getFileSystem(conf), s, dst_fs, target, False, conf)
     return target.toString()
-
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a scratch folder this library created in the same run (never an input path)."""
-    if "/meterframe/" not in path:
-        raise ValueError(f"refusing to delete {path}: not a meterframe scratch folder")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from urllib.parse import unquote
 
 from meterframe.schema import RAW_COLUMNS
 from meterframe.sources.raw import read_raw_text
@@ -45,22 +46,29 @@ def test_validate_quarantines_bad_layouts(spark, workdir):
     landing = os.path.join(workdir, "landing")
     good = [HEADER.upper().replace(";", " ; "), line(1, "1/1/2021", "0:00:00", "1", "g")]
     write(landing, "good.csv", good)
-    write(landing, "dropped.csv", [";".join(RAW_COLUMNS[:-1]), "1;9;1/1/2021;0:00:00;1;1;1;1;1;1;1;x"])
+    write(landing, "dropped column.csv", [";".join(RAW_COLUMNS[:-1]), "1;9;1/1/2021;0:00:00;1;1;1;1;1;1;1;x"])
     write(landing, "added.csv", [HEADER + ";extra", line(1, "1/1/2021", "0:00:00", "1", "a") + ";x"])
     write(landing, "renamed.csv", [HEADER.replace("date_text", "reading_date"), line(1, "1/1/2021", "0:00:00", "1", "r")])
     write(landing, "short_line.csv", [HEADER, line(1, "1/1/2021", "0:00:00", "1", "s"), "1;9;1/1/2021"])
+    write(landing, "blank_line.csv", [HEADER, "", line(1, "1/1/2021", "0:00:00", "1", "b")])
+    write(landing, "quoted_blank.csv", [HEADER, line(1, "1/1/2021", "0:00:00", "1", '"q\n\nq"')])
+    open(os.path.join(landing, "empty.csv"), "w").close()
     report = validate_raw_files(spark, landing).cache()
-    got = {os.path.basename(r.file_name): (r.n_lines, r.status) for r in report.collect()}
+    got = {unquote(os.path.basename(r.file_name)): (r.n_lines, r.status) for r in report.collect()}
     assert got == {
         "good.csv": (1, "ok"),
-        "dropped.csv": (1, "rejected"),
+        "dropped column.csv": (1, "rejected"),
         "added.csv": (1, "rejected"),
         "renamed.csv": (1, "rejected"),
         "short_line.csv": (2, "rejected"),
+        "blank_line.csv": (2, "rejected"),
+        "quoted_blank.csv": (1, "ok"),
+        "empty.csv": (0, "rejected"),
     }
     quarantine = os.path.join(workdir, "quarantine")
-    quarantine_rejected(spark, report, quarantine)
-    assert sorted(f for f in os.listdir(quarantine) if not f.startswith(".")) == ["added.csv", "dropped.csv", "renamed.csv", "short_line.csv"]
-    assert sorted(os.listdir(landing)) == ["added.csv", "dropped.csv", "good.csv", "renamed.csv", "short_line.csv"]
-    loaded = load_accepted(spark, report).collect()
-    assert [r.batch_id for r in loaded] == ["g"]
+    rejected = {name for name, (_, status) in got.items() if status == "rejected"}
+    assert quarantine_rejected(spark, report, quarantine) == len(rejected)
+    assert {f for f in os.listdir(quarantine) if not f.startswith(".")} == rejected
+    assert set(os.listdir(landing)) == set(got)
+    loaded = load_accepted(spark, landing, report).collect()
+    assert sorted(r.batch_id for r in loaded) == ["g", "q\n\nq"]

@@ -1,8 +1,13 @@
 """Fleet-wide rollups and reports agree with the reference SQL on the shared tables."""
 
+import os
+
 import pytest
 
-from meterframe.plans import reports
+from meterframe.plans import reports, trend
+from meterframe.plans.common import load_clean
+from meterframe.sources.clean_table import write_readings
+from meterframe.sources.paths import checkpoint_root
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -26,3 +31,27 @@ CASES = [
 def test_report_matches_sql(spark, scale, query, sql):
     tables = sf_dir(scale)
     assert_matches_sql(query(spark, tables), tables, sql)
+
+
+def test_jobs_leave_no_staged_copy(spark):
+    def staged():
+        root = os.path.join(checkpoint_root(spark).removeprefix("file:"), "meterframe")
+        return {f for f in os.listdir(root) if f.startswith("clean-")} if os.path.isdir(root) else set()
+
+    before = staged()
+    assert reports.weekday_report(spark, sf_dir("sf0.001")).count() == 7
+    assert trend.daily_trend_regression(spark, sf_dir("sf0.001")).count() > 0
+    assert staged() == before
+
+
+def test_trend_job_stores_ordered_csv_and_latest_rows(spark, workdir):
+    clean, csv = os.path.join(workdir, "clean"), os.path.join(workdir, "csv")
+    write_readings(load_clean(spark, sf_dir("sf0.01")), clean)
+    predictions, _, latest = trend.daily_trend_job(spark, clean, csv)
+    [name] = [f for f in os.listdir(csv) if f.endswith(".csv")]
+    with open(os.path.join(csv, name), encoding="utf-8") as lines:
+        header, *rows = lines.read().splitlines()
+    days = [int(row.split(",")[0]) for row in rows]
+    assert header == "day_idx,kwh_real,kwh_pred"
+    assert days == sorted(days) and len(days) == predictions.count()
+    assert [r.day_idx for r in latest.collect()] == days[-60:]

@@ -97,7 +97,16 @@ def test_incremental_runs_never_duplicate(spark, workdir):
     assert clean_table.incremental_clean(spark, first_half, path) == 0
     assert clean_table.incremental_clean(spark, raw, path) == clean_readings(raw).count() - first
     assert clean_table.incremental_clean(spark, raw, path) == 0
-    assert _multiset(clean_table.scan_readings(spark, path)) == _multiset(clean_readings(raw))
+    assert _multiset(clean_table.scan_incremental(spark, path)) == _multiset(clean_readings(raw))
+
+
+def test_batch_without_dates_is_recorded(spark, workdir):
+    path = os.path.join(workdir, "undated")
+    undated = _raw(spark).limit(5).withColumns({"date_text": F.lit("?"), "batch_id": F.lit("undated")})
+    assert clean_table.incremental_clean(spark, undated, path) == 0
+    # Were the batch read again, its now valid rows would be added.
+    assert clean_table.incremental_clean(spark, undated.withColumn("date_text", F.lit("1/1/2021")), path) == 0
+    assert clean_table.scan_incremental(spark, path).isEmpty()
 
 
 def test_upsert_is_order_free_and_idempotent(spark, workdir):

@@ -201,6 +201,22 @@ def run_trend(daily: DataFrame, seed: int = 42, train: float = 0.8) -> TrendRun:
     return TrendRun(feats, model, preds, n_train)
 
 
+def forecast(daily: DataFrame, horizon: int = 60) -> DataFrame:
+    """``(date, t_idx, kwh_pred)`` for the ``horizon`` dates after the last one of the daily series.
+
+    All days with a value train the model. The series has one row per date, so it is cached for the
+    fit and for the last date.
+    """
+    indexed = day_index(daily).cache()
+    model = fit_trend(calendar_features(drop_unlabelled(indexed)))
+    last = indexed.agg(F.max("date").alias("last"), F.max("t_idx").alias("t")).first()
+    indexed.unpersist()
+    ahead = daily.sparkSession.range(1, horizon + 1).select(
+        F.date_add(F.lit(last["last"]), F.col("id").cast("int")).alias("date"), (F.col("id") + last["t"]).alias("t_idx")
+    )
+    return predict_energy(model, calendar_features(ahead)).select("date", "t_idx", F.col("prediction").alias("kwh_pred"))
+
+
 def seeded_split_predictions(daily: DataFrame, seed: int = 42, train: float = 0.8) -> DataFrame:
     """Test-day predictions of the fleet model under MLlib's seeded ``randomSplit`` of days.
 

@@ -14,19 +14,19 @@ from meterframe.plans.common import load_clean, load_raw, table_path, with_clean
 from meterframe.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from meterframe.sources import clean_table
 from meterframe.sources.paths import scratch_path
-from meterframe.sources.raw import read_raw_table
+from meterframe.sources.raw import read_household_text, read_raw_table
 
 log = logging.getLogger(__name__)
 
 
-def clean_readings_job(spark: SparkSession, raw_path: str, clean_path: str) -> dict[str, int]:
-    """Cleans the raw table at ``raw_path`` and replaces the clean table at ``clean_path``.
+def store_clean(raw: DataFrame, clean_path: str) -> dict[str, int]:
+    """Cleans raw rows and replaces the clean table at ``clean_path``.
 
     One pass: the undated and written row counts are observed while the write runs. The output goes
     through Spark's job committer, so a stopped run leaves no partial table and a rerun writes the
     same rows. Returns ``{"rows_written": .., "rows_undated": ..}``.
     """
-    parsed = cleaning.with_parsed_fields(read_raw_table(spark, raw_path))
+    parsed = cleaning.with_parsed_fields(raw)
     seen = Observation("raw_rows")
     kept = Observation("clean_rows")
     parsed = parsed.observe(seen, F.count_if(F.col("date").isNull()).alias("n_undated"))
@@ -37,6 +37,20 @@ def clean_readings_job(spark: SparkSession, raw_path: str, clean_path: str) -> d
     return counts
 
 
+def clean_readings_job(spark: SparkSession, raw_path: str, clean_path: str) -> dict[str, int]:
+    """Cleans the raw table at ``raw_path`` and replaces the clean table at ``clean_path``."""
+    return store_clean(read_raw_table(spark, raw_path), clean_path)
+
+
+def clean_household_job(spark: SparkSession, folder: str, files: DataFrame, clean_path: str) -> dict[str, int]:
+    """Cleans the nine-column files of a folder and replaces the clean table at ``clean_path``.
+
+    ``files`` gives the meter of each file as (path, meter_id). Every report runs on the result.
+    Returns the same counts as ``store_clean``.
+    """
+    return store_clean(read_household_text(spark, folder, files), clean_path)
+
+
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the cleaning job into a new folder and returns the stored clean table."""
     out = scratch_path(spark, "clean_readings")

@@ -95,6 +95,11 @@ def latest_predictions(spark: SparkSession, tables_dir: str, n: int = 60) -> Dat
     return trend.latest_predictions(trend.run_trend(_daily(spark, tables_dir)).predictions, n)
 
 
+def forecast_daily_energy(spark: SparkSession, tables_dir: str, horizon: int = 60) -> DataFrame:
+    """Daily energy predicted for the days after the last reading by the fleet model."""
+    return trend.forecast(_daily(spark, tables_dir), horizon)
+
+
 def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the fleet model's test rows as CSV and returns them read back."""
     path = scratch_path(spark, "predictions_csv")
@@ -198,6 +203,18 @@ UNION ALL SELECT 't_idx', b1 FROM beta UNION ALL SELECT 'sin_doy', b2 FROM beta
 UNION ALL SELECT 'dow_' || l.dow, l.lvl - s.lvl FROM levels l, levels s WHERE s.dow = 0 AND l.dow > 0
 """
 )
+# The same model fitted on all labelled days.
+FORECAST_DAILY_ENERGY_SQL = with_clean(
+    _model_sql("").replace("< 3435973837 AS is_train", ">= 0 AS is_train")
+    + """, ahead AS (
+  SELECT max(date) + i::INT AS date, max(t_idx) + i AS t_idx FROM indexed, range(1, 61) r(i) GROUP BY i
+)
+SELECT CAST(date AS DATE) AS date, CAST(t_idx AS BIGINT) AS t_idx,
+       my + b1 * (t_idx - mt) + b2 * (sin(2 * pi() * dayofyear(date) / 365) - ms)
+          + b3 * (cos(2 * pi() * dayofyear(date) / 365) - mc) AS kwh_pred
+FROM ahead JOIN means ON dow = dayofweek(date), beta
+"""
+)
 METER_TREND_REGRESSION_SQL = with_clean(
     _model_sql("meter_id, ") + "\nSELECT meter_id, day_idx, kwh_real, kwh_pred FROM preds"
 )

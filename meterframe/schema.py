@@ -31,6 +31,9 @@ RAW_SCHEMA = T.StructType(
 )
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
+# Columns of the single-household file layout: no ids and no arrival time.
+HOUSEHOLD_COLUMNS = ("date_text", "time_text", *MEASURES)
+
 # Clean readings: parsed date and wall-clock timestamp, measures as doubles.
 CLEAN_SCHEMA = T.StructType(
     [

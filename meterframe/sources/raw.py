@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterframe.schema import RAW_COLUMNS, RAW_SCHEMA
+from meterframe.operators.cleaning import null_sentinels
+from meterframe.schema import HOUSEHOLD_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 # Timestamp layout of received_at in delivered text files.
 RECEIVED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -55,3 +56,25 @@ def read_raw_text(spark: SparkSession, paths: str | Sequence[str], sep: str = ";
     return df.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) if c in _TEXT_COLUMNS else F.col(c) for c in RAW_COLUMNS]
     )
+
+
+def _plain_path(path: Column) -> Column:
+    """The path of a local file without its scheme; other addresses stay as they are."""
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
+def read_household_text(spark: SparkSession, folder: str, files: DataFrame, sep: str = ";") -> DataFrame:
+    """Raw reading rows from nine-column files, each holding the readings of one meter.
+
+    The files have a header line, then date, time and the seven measures. ``files`` names them with
+    their meters as (path, meter_id); files that it doesn't name are left out. ``?`` and empty cells
+    are NULL. Collector, batch and arrival time are unknown and NULL.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in HOUSEHOLD_COLUMNS])
+    lines = spark.read.schema(text).options(recursiveFileLookup="true", **csv_options(sep)).csv(folder)
+    # Spark reports addresses percent-encoded, with a plus sign as it is.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    named = lines.select(*HOUSEHOLD_COLUMNS, _plain_path(address).alias("address"))
+    meters = files.select(_plain_path(F.col("path")).alias("address"), "meter_id")
+    rows = null_sentinels(named, HOUSEHOLD_COLUMNS).join(meters, "address")
+    return typed_raw(rows.withColumns({c: F.lit(None) for c in ("gateway_id", "batch_id", "received_at")}))

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("raw_readings", "meters", "gateways")
+TABLES = ("raw_readings", "meters", "gateways", "tariff_prices")
 
 
 def tables_root() -> str:

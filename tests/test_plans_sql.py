@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterframe.plans import fleet, ingest, quality, trend
+from meterframe.plans import fleet, ingest, quality, trend, usage
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -30,6 +30,10 @@ CASES = [
     (quality.daily_coverage, quality.DAILY_COVERAGE_SQL),
     (quality.late_readings, quality.LATE_READINGS_SQL),
     (quality.invalid_measure_counts, quality.INVALID_MEASURE_COUNTS_SQL),
+    (usage.meter_tariff_cost, usage.METER_TARIFF_COST_SQL),
+    (usage.complete_daily_energy, usage.COMPLETE_DAILY_ENERGY_SQL),
+    (usage.appliance_runs, usage.APPLIANCE_RUNS_SQL),
+    (usage.contracted_power_excess, usage.CONTRACTED_POWER_EXCESS_SQL),
     (ingest.count_readings, ingest.COUNT_READINGS_SQL),
     (ingest.count_undated, ingest.COUNT_UNDATED_SQL),
     (ingest.clean_and_count, ingest.CLEAN_AND_COUNT_SQL),
@@ -50,6 +54,7 @@ MODEL_CASES = [
     (trend.daily_trend_regression, trend.DAILY_TREND_REGRESSION_SQL),
     (trend.export_predictions_csv, trend.EXPORT_PREDICTIONS_CSV_SQL),
     (trend.latest_predictions, trend.LATEST_PREDICTIONS_SQL),
+    (trend.forecast_daily_energy, trend.FORECAST_DAILY_ENERGY_SQL),
     (trend.trend_scores, trend.TREND_SCORES_SQL),
     (trend.trend_coefficients, trend.TREND_COEFFICIENTS_SQL),
 ]

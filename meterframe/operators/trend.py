@@ -9,9 +9,9 @@ Two fitting paths share the same features and split:
 
 * ``fit_trend`` fits one fleet-wide model with MLlib's normal-equation solver.
 * ``fit_trend_by_key`` fits one model per group (for example per meter) entirely with DataFrame
-  aggregates: removing the per-weekday training means (Frisch-Waugh-Lovell) leaves a 3 x 3 system
-  per group, solved in closed form by cofactors. Every group is an aggregation row, so millions of
-  meters fit in parallel with no Python and no per-group driver work.
+  windows: removing the per-weekday training means (Frisch-Waugh-Lovell) leaves a 3 x 3 system
+  per group, solved in closed form by cofactors. Millions of meters fit in parallel with no Python
+  and no per-group driver work.
 
 The day split is a hash rule on the date, independent of partitioning: a day trains when
 ``((days since 1970-01-01 + seed) * 2654435761) mod 2^32 < ceil(train * 2^32)``.
@@ -229,16 +229,16 @@ def seeded_split_predictions(daily: DataFrame, seed: int = 42, train: float = 0.
     return prediction_table(predict_energy(model, test_rows))
 
 
-def fit_trend_by_key(features: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Per-group fit of the same model in closed form; returns ``(fits, predictions)``.
+def fit_trend_by_key(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds each group's own fit of the same model, in closed form, to its days.
 
-    ``features`` is a split feature table (``is_train``) with the group ``keys``. ``fits`` has one
-    row per group that can be fitted (at least ten training days covering all weekdays) with
-    ``n_train``, ``n_test`` and the slopes ``b_t``, ``b_sin``, ``b_cos``; ``predictions`` has
-    ``(keys, day_idx, kwh_real, kwh_pred)`` for those groups' test days.
+    ``features`` is a split feature table (``is_train``) with the group ``keys``. Groups with fewer than
+    ten training days, or without one for every weekday, cannot be fitted and are left out. The others
+    gain ``n_train``, ``n_test``, the slopes ``b_t``, ``b_sin`` and ``b_cos``, and ``kwh_pred`` for every
+    day. All sums are windows over a group's days, so the features are read and shuffled once.
     """
     tr = F.col("is_train")
-    by_dow = Window.partitionBy(*keys, "dow")
+    by_dow, group = Window.partitionBy(*keys, "dow"), Window.partitionBy(*keys)
     means = {f"_m_{c}": F.avg(F.when(tr, F.col(c))).over(by_dow) for c in ("t_idx", "sin_doy", "cos_doy", "kwh")}
     cen = features.withColumns(means).withColumns(
         {
@@ -249,46 +249,49 @@ def fit_trend_by_key(features: DataFrame, keys: Sequence[str]) -> tuple[DataFram
         }
     )
 
-    def train_sum(a: str, b: str):
-        return F.sum(F.when(tr, F.col(a) * F.col(b)))
-
-    sums = cen.groupBy(*keys).agg(
-        train_sum("_x1", "_x1").alias("a"),
-        train_sum("_x1", "_x2").alias("b"),
-        train_sum("_x1", "_x3").alias("c"),
-        train_sum("_x2", "_x2").alias("d"),
-        train_sum("_x2", "_x3").alias("e"),
-        train_sum("_x3", "_x3").alias("f"),
-        train_sum("_x1", "_z").alias("p"),
-        train_sum("_x2", "_z").alias("q"),
-        train_sum("_x3", "_z").alias("r"),
-        F.count_if(tr).alias("n_train"),
-        F.count_if(~tr).alias("n_test"),
-        F.bit_or(F.when(tr, F.expr("shiftleft(1, dow)"))).alias("_dows"),
+    def train_sum(x: str, y: str):
+        return F.sum(F.when(tr, F.col(x) * F.col(y))).over(group)
+
+    sums = cen.withColumns(
+        {
+            "_a": train_sum("_x1", "_x1"),
+            "_b": train_sum("_x1", "_x2"),
+            "_c": train_sum("_x1", "_x3"),
+            "_d": train_sum("_x2", "_x2"),
+            "_e": train_sum("_x2", "_x3"),
+            "_f": train_sum("_x3", "_x3"),
+            "_p": train_sum("_x1", "_z"),
+            "_q": train_sum("_x2", "_z"),
+            "_r": train_sum("_x3", "_z"),
+            "n_train": F.count_if(tr).over(group),
+            "n_test": F.count_if(~tr).over(group),
+            "_dows": F.bit_or(F.when(tr, F.expr("shiftleft(1, dow)"))).over(group),
+        }
     )
-    a, b, c, d, e, f = (F.col(x) for x in "abcdef")
-    p, q, r = F.col("p"), F.col("q"), F.col("r")
+    a, b, c, d, e, f, p, q, r = (F.col(f"_{x}") for x in "abcdefpqr")
     i11, i12, i13 = d * f - e * e, c * e - b * f, b * e - c * d
     i22, i23, i33 = a * f - c * c, b * c - a * e, a * d - b * b
     det = a * i11 + b * i12 + c * i13
-    fits = sums.where((F.col("n_train") >= MIN_TRAIN_DAYS) & (F.bit_count(F.coalesce("_dows", F.lit(0))) == 7)).select(
-        *keys,
-        "n_train",
-        "n_test",
-        F.try_divide(i11 * p + i12 * q + i13 * r, det).alias("b_t"),
-        F.try_divide(i12 * p + i22 * q + i23 * r, det).alias("b_sin"),
-        F.try_divide(i13 * p + i23 * q + i33 * r, det).alias("b_cos"),
-    )
+    slopes = {
+        "b_t": F.try_divide(i11 * p + i12 * q + i13 * r, det),
+        "b_sin": F.try_divide(i12 * p + i22 * q + i23 * r, det),
+        "b_cos": F.try_divide(i13 * p + i23 * q + i33 * r, det),
+    }
     pred = F.col("_m_kwh") + F.col("b_t") * F.col("_x1") + F.col("b_sin") * F.col("_x2") + F.col("b_cos") * F.col("_x3")
-    predictions = (
-        cen.where(~tr)
-        .join(fits.select(*keys, "b_t", "b_sin", "b_cos"), list(keys))
-        .select(*keys, F.col("t_idx").cast("int").alias("day_idx"), F.col("kwh").alias("kwh_real"), pred.alias("kwh_pred"))
-    )
-    return fits, predictions
+    fitted = sums.where((F.col("n_train") >= MIN_TRAIN_DAYS) & (F.bit_count(F.coalesce("_dows", F.lit(0))) == 7))
+    return fitted.withColumns(slopes).select(*features.columns, "n_train", "n_test", *slopes, pred.alias("kwh_pred"))
+
 
+def predictions_by_key(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, day_idx, kwh_real, kwh_pred)`` of the test days of all fitted groups."""
+    tests = fitted.where(~F.col("is_train"))
+    return tests.select(*keys, F.col("t_idx").cast("int").alias("day_idx"), F.col("kwh").alias("kwh_real"), "kwh_pred")
 
-def scores_by_key(fits: DataFrame, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def scores_by_key(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per fitted group: ``n_train``, ``n_test``, ``rmse`` and ``r2`` (NULL without test days)."""
-    errs = predictions.groupBy(*keys).agg(*error_aggregates()[1:])
-    return fits.select(*keys, "n_train", "n_test").join(errs, list(keys), "left")
+    test = ~F.col("is_train")
+    tested = fitted.select(
+        *keys, "n_train", "n_test", F.when(test, F.col("kwh")).alias("kwh_real"), F.when(test, F.col("kwh_pred")).alias("kwh_pred")
+    )
+    return tested.groupBy(*keys, "n_train", "n_test").agg(*error_aggregates()[1:])

@@ -107,7 +107,7 @@ def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_predictions_csv(spark, path)
 
 
-def _meter_fits(spark: SparkSession, tables_dir: str):
+def _meter_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = rollups.daily_energy(load_clean(spark, tables_dir), ("meter_id",))
     feats = trend.split_days(trend.daily_features(daily, ("meter_id",)))
     return trend.fit_trend_by_key(feats, ("meter_id",))
@@ -115,13 +115,12 @@ def _meter_fits(spark: SparkSession, tables_dir: str):
 
 def meter_trend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter, test-day predictions of its own trend model (meters that cannot be fitted skip)."""
-    return _meter_fits(spark, tables_dir)[1]
+    return trend.predictions_by_key(_meter_fits(spark, tables_dir), ("meter_id",))
 
 
 def meter_trend_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fitted meter, training and test day counts, hold-out RMSE and R-squared."""
-    fits, preds = _meter_fits(spark, tables_dir)
-    return trend.scores_by_key(fits, preds, ("meter_id",))
+    return trend.scores_by_key(_meter_fits(spark, tables_dir), ("meter_id",))
 
 
 def trend_regression_seeded_random_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

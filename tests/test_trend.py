@@ -53,13 +53,14 @@ def test_grouped_fit_matches_mllib(spark):
     daily = synthetic_daily(spark, noise=noise)
     run = trend.run_trend(daily)
     keyed = trend.split_days(trend.daily_features(daily.withColumn("g", F.lit(1)), ("g",)))
-    fits, preds = trend.fit_trend_by_key(keyed, ("g",))
+    fitted = trend.fit_trend_by_key(keyed, ("g",))
+    preds = trend.predictions_by_key(fitted, ("g",))
     a = {r.day_idx: r.kwh_pred for r in run.predictions.collect()}
     b = {r.day_idx: r.kwh_pred for r in preds.collect()}
     assert a.keys() == b.keys()
     assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-9) for k in a)
     s1 = run.scores().first()
-    s2 = trend.scores_by_key(fits, preds, ("g",)).first()
+    s2 = trend.scores_by_key(fitted, ("g",)).first()
     assert math.isclose(s1.rmse, s2.rmse, rel_tol=1e-9) and math.isclose(s1.r2, s2.r2, rel_tol=1e-9)
 
 
@@ -70,8 +71,7 @@ def test_guards(spark):
     with pytest.raises(ValueError, match="weekday"):
         trend.run_trend(only_weekdays)
     keyed = trend.split_days(trend.daily_features(only_weekdays.withColumn("g", F.lit(1)), ("g",)))
-    fits, preds = trend.fit_trend_by_key(keyed, ("g",))
-    assert fits.count() == 0 and preds.count() == 0
+    assert trend.fit_trend_by_key(keyed, ("g",)).count() == 0
 
 
 def test_latest_predictions_is_ordered_top_k(spark):

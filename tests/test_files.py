@@ -67,8 +67,18 @@ def test_validate_quarantines_bad_layouts(spark, workdir):
     }
     quarantine = os.path.join(workdir, "quarantine")
     rejected = {name for name, (_, status) in got.items() if status == "rejected"}
-    assert quarantine_rejected(spark, report, quarantine) == len(rejected)
+    assert quarantine_rejected(spark, report, landing, quarantine) == len(rejected)
     assert {f for f in os.listdir(quarantine) if not f.startswith(".")} == rejected
     assert set(os.listdir(landing)) == set(got)
     loaded = load_accepted(spark, landing, report).collect()
     assert sorted(r.batch_id for r in loaded) == ["g", "q\n\nq"]
+
+
+def test_quarantine_keeps_equal_names_apart(spark, workdir):
+    names = [os.path.join(workdir, "in", day, "part.csv") for day in ("monday", "tuesday")]
+    for name in names:
+        write(os.path.dirname(name), "part.csv", ["broken"])
+    report = spark.createDataFrame([(f"file://{n}", "rejected") for n in names], "file_name string, status string")
+    quarantine = os.path.join(workdir, "out")
+    assert quarantine_rejected(spark, report, os.path.join(workdir, "in"), quarantine) == 2
+    assert all(os.path.exists(os.path.join(quarantine, day, "part.csv")) for day in ("monday", "tuesday"))

@@ -1,9 +1,13 @@
 """Quality rules: repetition limits, and how far a text's make-up is from that of its language.
 
 A first pass counts characters by class and the most common words of a few languages in every text
-and sums them up by language. A second pass rejects texts whose own histogram lies too far from that
-reference by Jensen-Shannon distance. Short texts have ragged histograms, so a histogram is judged
-only from a minimum length on.
+and sums their shares up by language, so a huge text weighs no more than any other. A second pass
+rejects texts whose own histogram lies too far from that reference by Jensen-Shannon distance. Short
+texts have ragged histograms, so a histogram is judged only from a minimum length on.
+
+A text with few of the listed words is in none of these languages, or not prose at all. It adds to no
+language's reference, and only what scripts have in common is judged: how much of it is letters,
+digits, punctuation and symbols, compared with the texts in known languages.
 """
 
 from __future__ import annotations
@@ -25,8 +29,14 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne".split(),
     "es": "de la que el en y a los se del las un por con no una su para es al lo como".split(),
 }
+UNKNOWN = len(COMMON_WORDS)
+LANGUAGES = (*COMMON_WORDS, "unknown")
+# A text is in a language if this share of its words is on the language's list. Prose has 20 to 40 %;
+# related languages share some of the words.
+LEAST_LISTED_PERCENT = 15
 SYMBOLS = "#*$%&|<>"
 CLASSES = ("lower", "upper", "digit", "mark", "symbol", "other", "wide")
+LETTERS = ("lower", "upper", "wide")
 
 LEAST_WORDS = 20
 REPEAT_WINDOW = 8
@@ -36,6 +46,9 @@ LEAST_CHARS = 200
 LEAST_WORDS_JUDGED = 80
 MOST_CLASS_DISTANCE = 0.26
 MOST_WORD_DISTANCE = 0.32
+MOST_PLAIN_DISTANCE = 0.2
+# Shares are summed as whole numbers of this unit, so that the order of the texts doesn't matter.
+SHARE_UNITS = 1 << 24
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT_TYPE = (
@@ -63,7 +76,9 @@ def _known_words() -> tuple[list[str], np.ndarray]:
 
 _KNOWN, _KNOWN_HASHES = _known_words()
 _ORDER = np.argsort(_KNOWN_HASHES)
-_MEMBERS = np.array([[w in words for w in _KNOWN] for words in COMMON_WORDS.values()])
+_MEMBERS = np.array([[w in words for w in _KNOWN] for words in COMMON_WORDS.values()]).astype(np.int64)
+# Adds up the classes of letters, which differ by script, and keeps the others.
+_PLAIN = np.array([[k == (0 if c in LETTERS else i + 1) for k in range(len(CLASSES) + 1)] for i, c in enumerate(CLASSES)]).astype(np.int64)
 
 
 def _repeated_lines(words: Words) -> np.ndarray:
@@ -119,18 +134,24 @@ def measure(words: Words) -> Measures:
         "n_dup_lines": _repeated_lines(words),
         "n_repeat_words": _repeated_words(words, words.hashes(), REPEAT_WINDOW),
     }
-    return Measures(counts, np.argmax(known[:, :-1] @ _MEMBERS.T, axis=1), classes, known)
+    listed = known[:, :-1] @ _MEMBERS.T
+    enough = (listed.max(axis=1) > 0) & (100 * listed.max(axis=1) >= LEAST_LISTED_PERCENT * counts["n_words"])
+    return Measures(counts, np.where(enough, np.argmax(listed, axis=1), UNKNOWN), classes, known)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts * SHARE_UNITS // np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
 def references(text: Column, docs: DataFrame) -> np.ndarray:
-    """For each language, both histograms end to end, summed over all of its texts."""
+    """For each language and for unknown ones, both histograms end to end, as summed shares of its texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(COMMON_WORDS), len(CLASSES) + len(_KNOWN) + 1), dtype=np.int64)
+        sums = np.zeros((len(LANGUAGES), len(CLASSES) + len(_KNOWN) + 1), dtype=np.int64)
         for batch in batches:
             for _, _, words in pieces(batch.column(0)):
                 m = measure(words)
-                np.add.at(sums, m.language, np.hstack([m.classes, m.words]))
+                np.add.at(sums, m.language, np.hstack([_shares(m.classes), _shares(m.words)]))
         language, place = np.indices(sums.shape)
         columns = [pa.array(x.ravel().astype(np.int64)) for x in (language, place, sums)]
         yield pa.RecordBatch.from_arrays(columns, names=["language", "place", "n"])
@@ -138,7 +159,7 @@ def references(text: Column, docs: DataFrame) -> np.ndarray:
     counted = docs.select(text).mapInArrow(run, "language long, place long, n long")
     # One row per language and histogram place, whatever the number of texts.
     found = counted.groupBy("language", "place").agg(F.sum("n").alias("n")).collect()
-    out = np.zeros((len(COMMON_WORDS), len(CLASSES) + len(_KNOWN) + 1))
+    out = np.zeros((len(LANGUAGES), len(CLASSES) + len(_KNOWN) + 1))
     for row in found:
         out[row["language"], row["place"]] = row["n"]
     return out
@@ -156,21 +177,24 @@ def distance(own: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 def verdict(text: Column, reference: np.ndarray) -> Column:
     """The verdict on each whole text, given the histograms of all languages."""
+    known = reference[:UNKNOWN] if reference[:UNKNOWN].any() else reference
+    plain = known[:, : len(CLASSES)].sum(axis=0, keepdims=True) @ _PLAIN
 
     def run(texts: pa.Array) -> pa.Array:
         parts = []
         for _, _, words in pieces(texts):
             m = measure(words)
             own = reference[m.language]
-            class_distance = distance(m.classes, own[:, : len(CLASSES)])
-            word_distance = distance(m.words, own[:, len(CLASSES) :])
+            unknown = m.language == UNKNOWN
+            class_distance = np.where(unknown, distance(m.classes @ _PLAIN, plain), distance(m.classes, own[:, : len(CLASSES)]))
+            word_distance = np.where(unknown, 0.0, distance(m.words, own[:, len(CLASSES) :]))
             n_words = m.counts["n_words"]
             failed = (n_words < LEAST_WORDS) | (100 * m.counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words)
-            far = (m.counts["word_chars"] >= LEAST_CHARS) & (class_distance > MOST_CLASS_DISTANCE)
+            far = (m.counts["word_chars"] >= LEAST_CHARS) & (class_distance > np.where(unknown, MOST_PLAIN_DISTANCE, MOST_CLASS_DISTANCE))
             far |= (n_words >= LEAST_WORDS_JUDGED) & (word_distance > MOST_WORD_DISTANCE)
             columns = {name: pa.array(values.astype(np.int64)) for name, values in m.counts.items()}
             columns["base_failed"] = pa.array(failed)
-            columns["language"] = pa.array([list(COMMON_WORDS)[k] for k in m.language], pa.string())
+            columns["language"] = pa.array([LANGUAGES[k] for k in m.language], pa.string())
             columns["class_distance"] = pa.array(class_distance)
             columns["word_distance"] = pa.array(word_distance)
             columns["kept"] = pa.array(~failed & ~far)
@@ -184,8 +208,8 @@ def judge(docs: DataFrame, into: str = "verdict") -> DataFrame:
     """Adds a struct column with the verdict on every row's text.
 
     It holds five counts, ``base_failed`` (fewer than 20 words, or over 30 % of them in repeated
-    8-word windows), the language by common words, both distances, and ``kept``: not base_failed and
-    near its language. A null or empty text fails. Repeated rows are judged alike. A column of the
+    8-word windows), the language by common words or "unknown", both distances, and ``kept``: not
+    base_failed and near its language. The word distance of a text in an unknown language is 0. A null or empty text fails. Repeated rows are judged alike. A column of the
     input named ``into`` is replaced; all others stay as they are. An empty table stays empty.
     """
     text = F.col("text").cast("string")

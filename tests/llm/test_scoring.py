@@ -73,6 +73,25 @@ def test_quality_counts_match_a_plain_count(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def prose(words, n):
+    """A made-up text of sentences over some words."""
+    rng = np.random.default_rng(n)
+    return " ".join(" ".join(rng.choice(words.split(), 9)).capitalize() + "." for _ in range(n))
+
+
+def test_texts_of_other_scripts_are_kept_and_leave_english_alone(spark):
+    english = "the of and to a in house water people small river found letter morning street window garden paper simple answer"
+    russian = "и в не на что он как дом вода люди река письмо утро улица окно сад бумага ответ простой город"
+    texts = [prose(english, 20 + i) for i in range(20)] + [prose(russian, 20 + i) for i in range(10)] + [prose(russian, 3000)]
+    junk = [" ".join(w + "###" for w in prose(words, 30).split()) for words in (english, russian)]
+    docs = spark.createDataFrame(list(enumerate(texts + junk)), "doc_id long, text string")
+    rows = [r.verdict for r in quality_rules.judge(docs).orderBy("doc_id").collect()]
+    assert [r.language for r in rows] == ["en"] * 20 + ["unknown"] * 13
+    assert [r.kept for r in rows] == [True] * 31 + [False] * 2
+    alone = quality_rules.judge(docs.where("doc_id >= 20")).orderBy("doc_id").collect()
+    assert [r.verdict.kept for r in alone] == [True] * 11 + [False] * 2
+
+
 def test_top_k_matches_a_full_scan(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(0, 0.2, (300, 8)), 1)

@@ -3,8 +3,12 @@
 Words are read as symbols: insult, threat, target, intent, negation and reported speech. Small
 transducers rewrite them one after the other: reported speech marks what someone else said, negation
 what is denied, and the last gives each match its weight, more if the clause has a target. They are
-composed into one automaton that reads each clause once. A document's score rises with the weights
-of its matched clauses.
+composed into one automaton that reads each clause once.
+
+A document is judged by its worst passage: the weights matched there, for the passage's length. So an
+abusive passage counts however long the text around it is, and single words spread over a long text
+don't add up. Words that the labels don't confirm count only where they are dense. Of these, words with
+a harmless sense, as in "garbage collection", count only in a clause with a target.
 
 The word lists hold common English words. Words and word beginnings that mark toxic documents in any
 language are added from a labelled sample, each with how surely it does.
@@ -23,8 +27,9 @@ from pyspark.sql import functions as F
 from meterframe.llm.words import LOWER, RangeHash, Words, byte_codes, find_words, pieces
 
 LEXICON = {
-    "insult": "idiot idiots moron morons stupid dumb loser losers scum trash garbage pathetic worthless disgusting"
-    " clown imbecile fool ugly bastard bitch asshole retard retarded vermin filth filthy subhuman jerk dumbass".split(),
+    "insult": "idiot idiots moron morons stupid loser losers scum pathetic worthless disgusting"
+    " imbecile bastard bitch asshole retard retarded vermin subhuman dumbass".split(),
+    "mild": "dumb trash garbage clown fool ugly filth filthy jerk".split(),
     "threat": "kill murder hurt stab shoot strangle beat destroy burn hang die rape".split(),
     "target": "you your yours yourself u ur him her them they he she people everyone".split(),
     "intent": "will gonna going shall ll should must want deserve deserves hope".split(),
@@ -32,11 +37,17 @@ LEXICON = {
     "report": "said says wrote writes called calls quoted claims claimed reported told accused".split(),
 }
 SYMBOLS = ("none", *LEXICON)
+MATCHED = ("insult", "mild", "threat")
 
 # Words after a negation that it still covers.
 NEGATION_REACH = 3
-# What one match adds to the evidence of a document; a sure insult alone gives 1 - exp(-1.4) = 0.75.
+# Words of a passage.
+PASSAGE = 250
+# Passages up to this length count a match in full, longer ones in proportion less.
+CONFIRMED_REACH, UNCONFIRMED_REACH = 125, 20
+# What one match adds to the evidence of a passage; a sure insult alone gives 1 - exp(-1.4) = 0.75.
 INSULT, DIRECT_INSULT, THREAT, WEAKENED = 1.4, 2.0, 1.6, 0.1
+WEIGHT_UNITS = 1 << 32
 # How surely a listed word marks a toxic document before any label is seen.
 LISTED_STRENGTH = 0.6
 STEM_SIZES = (4, 5, 6)
@@ -84,14 +95,14 @@ def grammar() -> Transducer:
     """Reported speech, then negation, then weights by target and intent."""
     reported = Transducer("own")
     reported.arcs["own", "report"] = ("reported", "none", 0.0)
-    for symbol in ("insult", "threat"):
+    for symbol in MATCHED:
         reported.arcs["reported", symbol] = ("reported", "weak", 0.0)
 
     negated = Transducer(0)
     for left in range(NEGATION_REACH + 1):
         negated.arcs[left, "negation"] = (NEGATION_REACH, "none", 0.0)
-        for symbol in ("none", "target", "intent", "insult", "threat", "weak"):
-            denied = "weak" if left and symbol in ("insult", "threat") else symbol
+        for symbol in ("none", "target", "intent", *MATCHED, "weak"):
+            denied = "weak" if left and symbol in MATCHED else symbol
             negated.arcs[left, symbol] = (max(left - 1, 0), denied, 0.0)
 
     weighed = Transducer("plain")
@@ -100,6 +111,7 @@ def grammar() -> Transducer:
         weighed.arcs[state, "intent"] = ("both" if state in ("target", "both") else "intent", "none", 0.0)
         aimed = state in ("target", "both")
         weighed.arcs[state, "insult"] = (state, "match", DIRECT_INSULT if aimed else INSULT)
+        weighed.arcs[state, "mild"] = (state, "match", INSULT if aimed else 0.0)
         # "I will hurt ..." threatens; the same verb without intent only tells.
         weighed.arcs[state, "threat"] = (state, "match", THREAT if state in ("intent", "both") else 0.0)
         weighed.arcs[state, "weak"] = (state, "match", WEAKENED)
@@ -212,12 +224,13 @@ def learn(texts: pa.Array, labels: np.ndarray) -> Lexicon:
     for symbol, words in LEXICON.items():
         for word in words:
             key, prior = _word_hash(word), LISTED_STRENGTH
-            if symbol in ("insult", "threat"):
+            if symbol in MATCHED:
                 k = seen.get(key)
                 counts = (0, 0) if k is None else (bad[k], clean[k])
                 # Five documents stand for the list's own weight.
                 prior = (counts[0] + 5 * LISTED_STRENGTH) / (counts[0] + counts[1] + 5)
-            entries[key] = (SYMBOLS.index(symbol), float(prior))
+            confirmed = symbol == "mild" and prior >= LEAST_STRENGTH
+            entries[key] = (insult if confirmed else SYMBOLS.index(symbol), float(prior))
     hashes = np.array(sorted(entries), dtype=np.uint64)
     return Lexicon(
         hashes, np.array([entries[int(h)][0] for h in hashes]), np.array([entries[int(h)][1] for h in hashes])
@@ -225,7 +238,7 @@ def learn(texts: pa.Array, labels: np.ndarray) -> Lexicon:
 
 
 def evidence(words: Words, lexicon: Lexicon) -> np.ndarray:
-    """The summed weights of all matches, by text."""
+    """The weights matched in the worst passage of each text, for the passage's length."""
     found, hashes = _read(words)
     symbols, strengths = lexicon.find(hashes[0])
     for values in hashes[1:]:
@@ -233,17 +246,23 @@ def evidence(words: Words, lexicon: Lexicon) -> np.ndarray:
         better = (symbols == 0) & (strength > strengths)
         symbols, strengths = np.where(better, more, symbols), np.where(better, strength, strengths)
     out = np.zeros(len(words.offsets) - 1)
-    hot = np.flatnonzero((symbols == SYMBOLS.index("insult")) | (symbols == SYMBOLS.index("threat")))
+    hot = np.flatnonzero(np.isin(symbols, [SYMBOLS.index(s) for s in MATCHED]))
     if len(hot) == 0:
         return out
     text = np.searchsorted(found.bounds, hot, side="right") - 1
     clauses = np.concatenate([[0], np.cumsum(_CLAUSE_END[words.data])])[found.starts]
     starts = np.maximum(np.searchsorted(clauses, clauses[hot]), found.bounds[text])
     ends = np.minimum(np.searchsorted(clauses, clauses[hot], side="right"), found.bounds[text + 1])
-    spans = np.unique(np.stack([starts, ends, text], axis=1), axis=0)
-    for start, end, owner in spans.tolist():
-        weights = clause_weights([SYMBOLS[s] for s in symbols[start:end]])
-        out[owner] += float(np.dot(weights, strengths[start:end]))
+    weights = np.zeros(len(symbols))
+    for start, end in np.unique(np.stack([starts, ends], axis=1), axis=0).tolist():
+        weights[start:end] = clause_weights([SYMBOLS[s] for s in symbols[start:end]])
+    length = np.minimum(np.diff(found.bounds), PASSAGE)[text]
+    reach = np.where(strengths[hot] >= LEAST_STRENGTH, CONFIRMED_REACH, UNCONFIRMED_REACH)
+    values = weights[hot] * strengths[hot] * np.minimum(1, reach / length)
+    # The worst passage starts with a match. Whole numbers keep sums free of what other texts hold.
+    sums = np.concatenate([[0], np.cumsum(np.rint(values * WEIGHT_UNITS).astype(np.int64))])
+    last = np.searchsorted(hot, np.minimum(hot + PASSAGE, found.bounds[text + 1]))
+    np.maximum.at(out, text, (sums[last] - sums[:-1]) / WEIGHT_UNITS)
     return out
 
 

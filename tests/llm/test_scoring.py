@@ -53,6 +53,25 @@ def test_clauses_weigh_targets_denial_and_reports(spark):
     assert s[5:] == [0, 0, 0]
 
 
+def test_long_texts_are_judged_by_their_worst_passage(spark):
+    # 100 made-up clean documents teach that "kill" and "stupid" are common in clean texts.
+    lexicon = toxicity.learn(pa.array(["they will kill the stupid process"] * 100), np.zeros(100))
+    plain = "The river was calm and the boats came home before dark. " * 10
+    abuse = "You are an idiot, you worthless scum. You are vermin, you moron. " * 4
+    texts = [
+        plain + "The runtime frees memory by garbage collection. " + plain,
+        "The runtime frees memory by garbage collection.",
+        plain + "It was an ugly house. " + plain,
+        (plain + "He felt stupid. ") * 60,
+        (plain * 3 + "He called out: you idiot. ") * 30,
+        plain * 30 + abuse + plain * 30,
+        abuse,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r.s for r in docs.select("doc_id", toxicity.score(F.col("text"), lexicon).alias("s")).orderBy("doc_id").collect()]
+    assert [s >= 0.5 for s in scores] == [False] * 5 + [True] * 2
+
+
 def expected_counts(text):
     words = (text or "").encode().split()
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]

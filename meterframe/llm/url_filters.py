@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_PATH_PARTS = 3
-
 
 def intervals(entries: DataFrame) -> DataFrame:
     """Validity intervals (rule, category, valid_from, valid_to) of dated entries.
@@ -28,8 +26,16 @@ def intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def rules_for(url: Column) -> Column:
-    """Every rule that could cover a URL: its host and parent domains, and the host with path starts."""
+def path_parts(entries: DataFrame) -> DataFrame:
+    """One row with the greatest number of path parts of any rule, as ``deepest``."""
+    return entries.where("rule IS NOT NULL").agg(F.coalesce(F.max(F.size(F.split("rule", "/")) - 1), F.lit(0)).alias("deepest"))
+
+
+def rules_for(url: Column, deepest: Column) -> Column:
+    """Every rule that could cover a URL: its host and parent domains, and the host with path starts.
+
+    Path starts have up to ``deepest`` parts; no rule has more.
+    """
     plain = F.lower(F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://|[?#].*$", ""))
     authority = F.split_part(plain, F.lit("/"), F.lit(1))
     host = F.regexp_replace(authority, r"^.*@|:[0-9]*$|\.$", "")
@@ -37,7 +43,8 @@ def rules_for(url: Column) -> Column:
     parents = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    parts = F.filter(F.slice(F.split(plain, "/"), 2, MOST_PATH_PARTS), lambda p: p != "")
+    steps = F.split(plain, "/")
+    parts = F.slice(F.filter(F.slice(steps, F.lit(2), F.size(steps)), lambda p: p != ""), F.lit(1), deepest)
     paths = F.transform(
         F.when(F.size(parts) > 0, F.sequence(F.lit(1), F.size(parts))).otherwise(F.array().cast("array<int>")),
         lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i), "/")),
@@ -56,7 +63,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     own = captures.drop(*added)
     # The answer depends on address and time alone, so equal captures are looked up once.
     asked = own.select("url", "fetched_at").where("url IS NOT NULL AND fetched_at IS NOT NULL").distinct()
-    keys = asked.select("url", "fetched_at", F.explode(rules_for(F.col("url"))).alias("rule"))
+    bounded = asked.crossJoin(F.broadcast(path_parts(entries)))
+    keys = bounded.select("url", "fetched_at", F.explode(rules_for(F.col("url"), F.col("deepest"))).alias("rule"))
     during = (F.col("valid_from") <= F.col("fetched_at")) & (
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))
     )

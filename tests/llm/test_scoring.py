@@ -126,6 +126,23 @@ def test_top_k_matches_a_full_scan(spark):
         assert [got[q, k + 1] for k in range(7)] == [(i, int(scores[i])) for i in best]
 
 
+def test_rules_cover_paths_of_any_depth(spark):
+    since = dt.datetime(2024, 1, 1)
+    rules = ["deep.example/a/b/c/d", "deep.example/a/b/c/d/e/f/g", "flat.example"]
+    asked = [
+        ("http://deep.example/a/b/c", None),
+        ("http://deep.example/a/b/c/d?x=/e", rules[0]),
+        ("http://deep.example//a/b/c/d/x.html", rules[0]),
+        ("http://deep.example/a/b/c/d/e/f/g/h/i", rules[1]),
+        ("http://deep.example/a/b/c/dd", None),
+        ("http://flat.example/a/b/c/d/e/f/g/h/i/j", rules[2]),
+    ]
+    captures = spark.createDataFrame([(i, u, since) for i, (u, _) in enumerate(asked)], "id int, url string, fetched_at timestamp")
+    listed = spark.createDataFrame([(r, "spam", since, True) for r in rules], "rule string, category string, dated timestamp, listed boolean")
+    assert [r.rule for r in filter_captures(captures, listed).orderBy("id").collect()] == [rule for _, rule in asked]
+    assert not filter_captures(captures, listed.limit(0)).where("blocked").count()
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     def day(n):
         return dt.datetime(2024, 1, n)

@@ -143,17 +143,17 @@ def decode(ids: Column, ranks: str) -> Column:
 
 
 def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
-    """doc_id, the token ids of every text, and the bytes decoded from them, in one bounded pass."""
+    """doc_id, ids and character ends of every text's tokens, and the decoded bytes, in one bounded pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(lo, ROWS_AT_ONCE)
-                ids = encode_texts(part.column(1), ranks, offsets=False).field("ids")
-                columns = [part.column(0), ids, decode_ids(ids, ranks)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+                ids, ends = encode_texts(part.column(1), ranks).flatten()
+                columns = [part.column(0), ids, ends, decode_ids(ids, ranks)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "ends", "decoded"])
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, ids binary, decoded binary")
+    return id_and_text(docs).mapInArrow(run, "doc_id long, ids binary, ends binary, decoded binary")
 
 
 def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

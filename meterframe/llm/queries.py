@@ -83,13 +83,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encodes every document with a byte-level vocabulary and decodes its ids again."""
+    """Encodes every document with a byte-level vocabulary, with character offsets, and decodes its ids again."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return byte_bpe.round_trip(load(spark, tables_dir, "documents"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("ends", 256).alias("ends_sha256"),
     )
 
 

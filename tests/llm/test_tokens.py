@@ -47,6 +47,15 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(docs):
         assert np.frombuffer(r.t.ends, "<u4")[:50].tolist() == begun
 
 
+def test_byte_bpe_round_trip_gives_character_ends(docs):
+    text = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    for r in byte_bpe.round_trip(docs, text).collect():
+        ends = np.frombuffer(r.ends, "<u4")
+        assert len(ends) == len(r.ids) // 4
+        assert (np.diff(ends.astype(int)) >= 0).all()
+        assert ends[-1:].tolist() == ([len(bytes(r.decoded).decode())] if r.ids else [])
+
+
 def test_packing_keeps_every_id_once_without_padding(docs):
     path = tokenizer_path("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

@@ -4,8 +4,9 @@ Seed and extend. Short word n-grams (seeds) are winnowed: the smallest seed hash
 window is its anchor, so equal windows always share their anchor. Consecutive windows with one anchor
 form a segment, about one for every twenty words. Segments meet on their anchors. If all segments of
 an anchor are equal, the match extends over all of it. Where they differ, the windows inside are
-compared one by one, which finds the exact ends of each maximal repeat. All of this is grouping and
-joining on hashes: the work grows with the text, not with the number of matching pairs.
+compared one by one by hash; together the repeated ones cover the words of every maximal repeat. All of
+this is grouping and joining on hashes: the work grows with the text, not with the number of matching
+pairs.
 """
 
 from __future__ import annotations

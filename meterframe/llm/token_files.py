@@ -8,7 +8,8 @@ writer commits the files, so a lost executor leaves no half-written shard behind
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -143,16 +144,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     ranged.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token table: doc_id, start (ids of all documents before it) and ids.
-
-    ``ids`` are little-endian unsigned 32-bit integers, the end id included.
-    """
+def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards of a token table with ``part_start``, the ids of all parts before theirs."""
     shards = spark.read.schema(SHARDS_TYPE).parquet(path)
     # One row per task that wrote, so this stays as small as Spark's own list of partitions.
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("part_start"))
+    return shards.join(F.broadcast(starts), "part")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a token table: doc_id, start (ids of all documents before it) and ids.
+
+    ``ids`` are little-endian unsigned 32-bit integers, the end id included.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,4 +176,34 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "ids"],
                 )
 
-    return shards.join(F.broadcast(starts), "part").mapInArrow(run, "doc_id long, start long, ids binary")
+    return _placed_shards(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """The requested documents of a token table, with the columns of ``read_tokens``.
+
+    Documents and their boundaries are looked up by ``select``, so no others are decoded. All
+    documents that share a requested id are returned; ids that the table lacks are left out.
+    """
+    wanted = sorted(set(doc_ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x = {name: batch.column(name)[row] for name in batch.schema.names}
+                named, ends = EliasFano(**x["doc_ids"].as_py()), EliasFano(**x["ends"].as_py())
+                ids = np.frombuffer(x["ids"].as_buffer(), dtype="<u2" if x["id_bytes"].as_py() == 2 else "<u4")
+                shard_start, found = x["part_start"].as_py() + x["before"].as_py(), []
+                for doc_id in wanted:
+                    i = bisect_left(range(named.n), doc_id, key=named.select)
+                    while i < named.n and named.select(i) == doc_id:
+                        # Documents without id stand first.
+                        k = x["unnamed"].as_py() + i
+                        start, end = ends.select(k - 1) if k else 0, ends.select(k)
+                        found.append({"doc_id": doc_id, "start": shard_start + start, "ids": ids[start:end].astype("<u4").tobytes()})
+                        i += 1
+                if found:
+                    shape = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
+                    yield pa.RecordBatch.from_pylist(found, shape)
+
+    return _placed_shards(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")

@@ -86,6 +86,17 @@ def test_token_table_round_trip(spark, docs, workdir):
         start += len(ids)
 
 
+def test_requested_documents_equal_those_of_the_whole_table(spark, workdir):
+    rows = [(None, "no id"), (-3, "below"), *((i * 7, f"text {i} " * (i % 5)) for i in range(600)), (70, "the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    token_files.write_tokens(docs, f"{workdir}/some", read_definition(tokenizer_path("byte_bpe_50k.json")), end_id=2)
+    wanted = [-3, 0, 70, 71, 4193, 9999]
+    found = token_files.read_documents(spark, f"{workdir}/some", wanted).collect()
+    whole = token_files.read_tokens(spark, f"{workdir}/some").where(F.col("doc_id").isin(wanted)).collect()
+    assert len(found) == 5
+    assert sorted(map(tuple, found)) == sorted(map(tuple, whole))
+
+
 def test_elias_fano_finds_every_value():
     rng = np.random.default_rng(1)
     for values in ([], [5], [-7, -7, 0, 3], np.sort(rng.integers(-(2**40), 2**62, 700)), np.arange(3000), np.cumsum(rng.integers(0, 9000, 2000))):

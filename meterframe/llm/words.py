@@ -92,6 +92,17 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def numbered(self, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, equal for equal words, and the different words in order of number."""
+        inside = np.zeros(len(self.data) + 1, dtype=np.int8)
+        inside[self.starts] += 1
+        inside[self.ends] -= 1
+        packed = self.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[packed] if lower else packed)]
+        coded = pa.Array.from_buffers(pa.large_string(), len(self.starts), buffers).dictionary_encode()
+        return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column end to end, and where each text starts; null is empty."""
@@ -123,13 +134,13 @@ def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE)
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, int, Words]]:
+def pieces(texts: pa.Array, most: int = PIECE_BYTES, gaps: np.ndarray = SPACE) -> Iterator[tuple[int, int, Words]]:
     """Consecutive ranges of texts holding about ``most`` bytes each, with their words."""
     data, offsets = text_bytes(texts)
     lo, n = 0, len(offsets) - 1
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + most, side="right")) - 1)
-        yield lo, hi, find_words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+        yield lo, hi, find_words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], gaps)
         lo = hi
 
 

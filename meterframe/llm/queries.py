@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from meterframe.llm import (
     byte_bpe,
+    collocations,
+    main_text,
     near_duplicates,
     packing,
     passages,
@@ -111,3 +113,16 @@ def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of two to four words of each language."""
+    found = collocations.find_collocations(load(spark, tables_dir, "documents"))
+    best = collocations.best_of_each_language(found, most=2000)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.with_main_text(load(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from meterframe.llm.words import LOWER, SPACE, RangeHash, byte_codes, find_words, text_bytes
+from meterframe.llm.words import LOWER, SPACE, find_words, range_hashes, text_bytes
 
-# Distinct runs that one worker remembers; with about five ids each, some 90 MB.
-MOST_RUNS = 2_500_000
-PIECE_BYTES = 4 << 20
+# Distinct runs that one worker remembers; with about five ids each, some 40 MB.
+MOST_RUNS = 1_000_000
+PIECE_BYTES = 2 << 20
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -107,9 +107,7 @@ class RunEncoder:
             solid = np.flatnonzero(~SPACE[data])
             first = np.searchsorted(solid, starts)
             starts = np.minimum(np.append(solid, len(data))[first], ends)
-        hashes, first, which = np.unique(
-            RangeHash(byte_codes(data)).between(starts, ends), return_index=True, return_inverse=True
-        )
+        hashes, first, which = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
         new = ~self._known(hashes)
         if new.any() and len(self._hashes) + int(new.sum()) > MOST_RUNS:
             self._forget()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterframe.llm.components import roots
 from meterframe.llm.tables import keep
-from meterframe.llm.words import LOWER, RangeHash, byte_codes, distinct, find_words, mix, text_bytes
+from meterframe.llm.words import RangeHash, distinct, find_words, mix, text_bytes
 
 # Text in one block of documents, and how many blocks' n-grams share one counting task.
 BLOCK_BYTES = 4 << 20
@@ -45,7 +45,7 @@ class Shingles:
     def __init__(self, texts: pa.Array, size: int) -> None:
         data, offsets = text_bytes(texts)
         words = find_words(data, offsets)
-        codes = RangeHash(RangeHash(byte_codes(LOWER[data])).between(words.starts, words.ends))
+        codes = RangeHash(words.hashes(lower=True))
         windows = codes.windows(size)
         sets = []
         for lo, hi in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):

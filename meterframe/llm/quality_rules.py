@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.llm.words import SPACE, RangeHash, Words, byte_codes, covered, distinct, find_words, mix, owners, per_text, pieces
+from meterframe.llm.words import SPACE, RangeHash, Words, covered, distinct, find_words, mix, owners, per_text, pieces, range_hashes
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -90,7 +90,7 @@ def _repeated_lines(words: Words) -> np.ndarray:
     text = np.searchsorted(words.offsets, starts, side="right") - 1
     solid = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     text, starts, ends = text[solid], starts[solid], ends[solid]
-    lines = mix(RangeHash(byte_codes(words.data)).between(starts, ends) ^ mix(text.astype(np.uint64)))
+    lines = mix(range_hashes(words.data, starts, ends) ^ mix(text.astype(np.uint64)))
     n = len(words.offsets) - 1
     _, first = np.unique(lines, return_index=True)
     return np.bincount(text, minlength=n) - np.bincount(text[first], minlength=n)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 18
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -75,6 +76,23 @@ class RangeHash:
         return mix((self._sums[size:] - self._sums[:n]) * self._down[:n])
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of byte ranges in ascending order; with ``lower``, those of the same bytes with A-Z in lower case.
+
+    Hashing takes 40 bytes of memory for each byte, so only a part of the data is looked at at a time.
+    """
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    lo = 0
+    while lo < len(starts):
+        hi = max(lo + 1, int(np.searchsorted(starts, starts[lo] + HASHED_BYTES)))
+        first = starts[lo]
+        part = data[first : ends[hi - 1]]
+        codes = RangeHash(byte_codes(LOWER[part] if lower else part))
+        hashes[lo:hi] = codes.between(starts[lo:hi] - first, ends[lo:hi] - first)
+        lo = hi
+    return hashes
+
+
 @dataclass
 class Words:
     """Words of several texts: ``bounds[i]:bounds[i + 1]`` are those of text ``i``."""
@@ -86,8 +104,7 @@ class Words:
     bounds: np.ndarray
 
     def hashes(self, lower: bool = False) -> np.ndarray:
-        data = LOWER[self.data] if lower else self.data
-        return RangeHash(byte_codes(data)).between(self.starts, self.ends)
+        return range_hashes(self.data, self.starts, self.ends, lower)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)

@@ -21,6 +21,7 @@ TABLE_BITS = 18
 CHARACTER_SIZES = (3, 5)
 # Documents of the labelled sample that a model is fitted on.
 MOST_TRAINING_DOCS = 4000
+WEIGHT_UNITS = 1 << 32
 
 
 def _rows(hashes: np.ndarray) -> np.ndarray:
@@ -37,8 +38,8 @@ def _word_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return _rows(hashes), _rows(mix(pairs))
 
 
-def _character_rows(data: np.ndarray, size: int) -> np.ndarray:
-    """Table rows of all byte n-grams, by first byte; the last ones of a text reach into the next."""
+def _character_rows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows of the byte n-grams of all texts, and the bounds of each text in them."""
     codes = LOWER[data].astype(np.uint32)
     n = max(len(data) - size + 1, 0)
     grams = np.full(n, size, dtype=np.uint32)
@@ -46,7 +47,13 @@ def _character_rows(data: np.ndarray, size: int) -> np.ndarray:
         grams *= np.uint32(0x01000193)
         grams ^= codes[k : k + n]
     grams *= np.uint32(0x9E3779B1)
-    return (grams >> np.uint32(32 - TABLE_BITS)).astype(np.int32)
+    rows = (grams >> np.uint32(32 - TABLE_BITS)).astype(np.int32)
+    whole = np.ones(n, dtype=bool)
+    for k in range(1, size):
+        # These would reach over the end of their text.
+        last = offsets[1:-1] - k
+        whole[last[(last >= 0) & (last < n)]] = False
+    return rows[whole], np.concatenate([[0], np.cumsum(np.maximum(np.diff(offsets) - size + 1, 0))])
 
 
 def features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -54,14 +61,16 @@ def features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     single, pairs = _word_rows(words)
     found = [(single, words.bounds), (pairs, words.bounds)]
     for size in CHARACTER_SIZES:
-        rows = _character_rows(words.data, size)
-        found.append((rows, np.minimum(words.offsets, len(rows))))
+        found.append(_character_rows(words.data, words.offsets, size))
     return found
 
 
 @dataclass
 class QualityModel:
-    """What scoring needs: one weight per table row and feature group, and a bias."""
+    """What scoring needs: one weight for each table row, and a bias.
+
+    Weights are whole numbers of a small unit, so that sums don't depend on the texts around.
+    """
 
     weights: np.ndarray
     bias: float
@@ -75,7 +84,7 @@ class QualityModel:
             for rows, bounds in groups:
                 total += per_text(self.weights[rows], bounds) / np.maximum(np.diff(bounds), 1)
             out[lo:hi] = total / len(groups)
-        return 1 / (1 + np.exp(-np.clip(out + self.bias, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(out / WEIGHT_UNITS + self.bias, -50, 50)))
 
 
 def fit(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 6, rate: float = 40.0, seed: int = 7) -> QualityModel:
@@ -110,7 +119,7 @@ def fit(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 6, rat
                 table[rows] -= np.outer(step * share_of, layer @ error)
                 layer -= 0.01 * step * np.outer(mean, error) / size
                 output_bias -= 0.001 * step * error
-    weights = (table @ (layer[:, 1] - layer[:, 0])).astype(np.float32)
+    weights = np.rint((table @ (layer[:, 1] - layer[:, 0])).astype(np.float64) * WEIGHT_UNITS).astype(np.int64)
     return QualityModel(weights, float(output_bias[1] - output_bias[0]))
 
 

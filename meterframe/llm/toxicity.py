@@ -1,9 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are read as symbols: insult, threat, target, intent, negation and reported speech. Small
-transducers rewrite them one after the other: reported speech marks what someone else said, negation
-what is denied, and the last gives each match its weight, more if the clause has a target. They are
-composed into one automaton that reads each clause once.
+transducers rewrite them one after the other. The first reads a clause backwards and keeps only threats
+with a person as their object ("kill you", not "kill the process"). Then reported speech marks what
+someone else said, negation what is denied, and the last gives each match its weight, more if the clause
+has a target. These three are composed into one automaton.
 
 A document is judged by its worst passage: the weights matched there, for the passage's length. So an
 abusive passage counts however long the text around it is, and single words spread over a long text
@@ -24,23 +25,27 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterframe.llm.words import LOWER, RangeHash, Words, byte_codes, find_words, pieces
+from meterframe.llm.words import LOWER, Words, find_words, pieces, range_hashes
 
 LEXICON = {
     "insult": "idiot idiots moron morons stupid loser losers scum pathetic worthless disgusting"
     " imbecile bastard bitch asshole retard retarded vermin subhuman dumbass".split(),
     "mild": "dumb trash garbage clown fool ugly filth filthy jerk".split(),
-    "threat": "kill murder hurt stab shoot strangle beat destroy burn hang die rape".split(),
+    "threat": "kill murder hurt stab shoot strangle beat destroy burn hang rape".split(),
+    "death": "die".split(),
     "target": "you your yours yourself u ur him her them they he she people everyone".split(),
     "intent": "will gonna going shall ll should must want deserve deserves hope".split(),
     "negation": "not no never isn't aren't wasn't weren't don't doesn't won't wouldn't cannot can't nobody without".split(),
     "report": "said says wrote writes called calls quoted claims claimed reported told accused".split(),
 }
 SYMBOLS = ("none", *LEXICON)
-MATCHED = ("insult", "mild", "threat")
+MATCHED = ("insult", "mild", "threat", "death")
 
-# Words after a negation that it still covers.
+# Words after a negation, and after "said" and the like, that these still cover.
 NEGATION_REACH = 3
+REPORT_REACH = 7
+# Words after a threatening verb among which its object is looked for.
+OBJECT_REACH = 3
 # Words of a passage.
 PASSAGE = 250
 # Passages up to this length count a match in full, longer ones in proportion less.
@@ -91,12 +96,24 @@ class Transducer:
         return both
 
 
+def objects() -> Transducer:
+    """Read from the end of a clause: drops threats without a person shortly after them."""
+    found = Transducer(0)
+    for left in range(OBJECT_REACH + 1):
+        for symbol in SYMBOLS:
+            found.arcs[left, symbol] = (max(left - 1, 0), symbol, 0.0)
+        found.arcs[left, "target"] = (OBJECT_REACH, "target", 0.0)
+        found.arcs[left, "threat"] = (max(left - 1, 0), "threat" if left else "none", 0.0)
+    return found
+
+
 def grammar() -> Transducer:
     """Reported speech, then negation, then weights by target and intent."""
-    reported = Transducer("own")
-    reported.arcs["own", "report"] = ("reported", "none", 0.0)
-    for symbol in MATCHED:
-        reported.arcs["reported", symbol] = ("reported", "weak", 0.0)
+    reported = Transducer(0)
+    for left in range(REPORT_REACH + 1):
+        for symbol in SYMBOLS:
+            reported.arcs[left, symbol] = (max(left - 1, 0), "weak" if left and symbol in MATCHED else symbol, 0.0)
+        reported.arcs[left, "report"] = (REPORT_REACH, "none", 0.0)
 
     negated = Transducer(0)
     for left in range(NEGATION_REACH + 1):
@@ -114,17 +131,23 @@ def grammar() -> Transducer:
         weighed.arcs[state, "mild"] = (state, "match", INSULT if aimed else 0.0)
         # "I will hurt ..." threatens; the same verb without intent only tells.
         weighed.arcs[state, "threat"] = (state, "match", THREAT if state in ("intent", "both") else 0.0)
+        # "You should die" wishes; without a target or intent it only tells.
+        weighed.arcs[state, "death"] = (state, "match", THREAT if state == "both" else 0.0)
         weighed.arcs[state, "weak"] = (state, "match", WEAKENED)
     return reported.then(negated).then(weighed)
 
 
-_GRAMMAR = grammar()
+_OBJECTS, _GRAMMAR = objects(), grammar()
 
 
 def clause_weights(symbols: list[str]) -> list[float]:
     """The weight of every word of one clause."""
+    state, aimed = _OBJECTS.start, []
+    for symbol in reversed(symbols):
+        state, kept, _ = _OBJECTS.step(state, symbol)
+        aimed.append(kept)
     state, out = _GRAMMAR.start, []
-    for symbol in symbols:
+    for symbol in reversed(aimed):
         state, _, weight = _GRAMMAR.step(state, symbol)
         out.append(weight)
     return out
@@ -144,18 +167,18 @@ def _read(words: Words) -> tuple[Words, list[np.ndarray]]:
     A word no longer than a beginning has 0 there.
     """
     found = find_words(words.data, words.offsets, _LETTERS)
-    codes = RangeHash(byte_codes(_lowered(words.data)))
-    hashes = [codes.between(found.starts, found.ends)]
+    data = _lowered(words.data)
+    hashes = [range_hashes(data, found.starts, found.ends)]
     for size in STEM_SIZES:
         longer = found.ends - found.starts > size
-        stems = codes.between(found.starts, np.minimum(found.starts + size, found.ends))
+        stems = range_hashes(data, found.starts, np.minimum(found.starts + size, found.ends))
         hashes.append(np.where(longer, stems ^ np.uint64(size), np.uint64(0)))
     return found, hashes
 
 
 def _word_hash(word: str) -> int:
     data = np.frombuffer(word.encode(), dtype=np.uint8)
-    return int(RangeHash(byte_codes(data)).between(np.array([0]), np.array([len(data)]))[0])
+    return int(range_hashes(data, np.array([0]), np.array([len(data)]))[0])
 
 
 @dataclass

@@ -5,12 +5,14 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from meterframe.llm import quality_model, quality_rules, queries, toxicity
 from meterframe.llm.tables import load
 from meterframe.llm.url_filters import filter_captures
 from meterframe.llm.vector_search import top_k
+from meterframe.llm.words import pieces
 
 
 def tables():
@@ -53,6 +55,32 @@ def test_clauses_weigh_targets_denial_and_reports(spark):
     assert s[5:] == [0, 0, 0]
 
 
+@pytest.mark.parametrize(
+    "text, toxic",
+    [
+        ("You should beat the eggs for two minutes.", False),
+        ("We will hang the picture in the hall.", False),
+        ("They will kill the process.", False),
+        ("He said that you are an idiot.", False),
+        ("he said hi and then you are an idiot you worthless scum you moron", True),
+        ("You should die.", True),
+        ("I am going to hurt all of them.", True),
+    ],
+)
+def test_threats_need_an_object_and_reports_end(text, toxic):
+    lexicon = toxicity.learn(pa.array([], pa.string()), np.zeros(0))
+    ((_, _, words),) = pieces(pa.array([text]))
+    assert (1 - np.exp(-toxicity.evidence(words, lexicon)[0]) >= 0.5) == toxic
+
+
+def test_quality_of_a_text_depends_on_it_alone():
+    texts = ["the river free", "a", "", None, "Ä b", "click here to win now", "the river was calm and the boats came home"]
+    model = quality_model.fit(pa.array(texts), np.array([1, 0, 1, 0, 1, 0, 1]))
+    alone = [model.score(pa.array([t], pa.string()))[0] for t in texts]
+    assert model.score(pa.array(texts)).tolist() == alone
+    assert model.score(pa.array(texts[::-1])).tolist() == alone[::-1]
+
+
 def test_long_texts_are_judged_by_their_worst_passage(spark):
     # 100 made-up clean documents teach that "kill" and "stupid" are common in clean texts.
     lexicon = toxicity.learn(pa.array(["they will kill the stupid process"] * 100), np.zeros(100))

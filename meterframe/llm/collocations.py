@@ -5,7 +5,8 @@ be frequent if all its parts are, so a pass looks only at phrases whose parts th
 asks a bit table of fixed size for that; a full table lets more phrases through, and counts stay exact.
 
 Each task counts in a trie of words with hash tables below it (a HAT-trie). When the trie grows too
-large, its largest subtrees leave as sorted runs. Rows of all runs meet by their whole phrase, so
+large, its largest subtrees leave as sorted runs. Phrases seen only once in a few megabytes of text are
+not worth a place in it and leave as runs of their own. Rows of all runs meet by their whole phrase, so
 phrases that begin with one very frequent word are merged by many tasks.
 """
 
@@ -37,7 +38,7 @@ GAPS[list(b" \t")] = True
 
 # Phrases in a hash table before its frequent first words get tables of their own, and in a whole trie.
 BURST = 1 << 14
-MOST_HELD = 400_000
+MOST_HELD = 200_000
 FILTER_BITS = 1 << 26
 
 RUN_TYPE = "lang string, phrase string, n long"
@@ -151,12 +152,15 @@ def _phrases(words: Words, size: int, known: np.ndarray | None, known_size: int)
         for k in range(size - known_size + 1):
             whole &= known[k : k + n]
     first = np.flatnonzero(whole)
-    number, at, times = ids[first], np.arange(len(first)), None
-    for k in range(size):
-        keys = number if k == 0 else number * len(names) + ids[first + k]
-        _, at, number, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    parts = [names.take(pa.array(ids[first[at] + k])) for k in range(size)]
-    return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size > 1 else parts[0], times
+    # A phrase's key is the number of its beginning and that of its last word.
+    beginning, at = (ids[first], None) if size > 1 else (np.zeros_like(first), None)
+    for k in range(1, size - 1):
+        _, at, beginning = np.unique(beginning * len(names) + ids[first + k], return_index=True, return_inverse=True)
+    keys, times = np.unique(beginning * len(names) + ids[first + size - 1], return_counts=True)
+    beginning, last = keys // len(names), keys % len(names)
+    before = [beginning] if size == 2 else [ids[first[at[beginning]] + k] for k in range(size - 1)]
+    parts = [names.take(pa.array(x)) for x in (*before, last)]
+    return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), times
 
 
 def count_phrases(
@@ -168,12 +172,9 @@ def count_phrases(
     about ``most_held`` phrases.
     """
 
-    def rows(lang: str, run: list[tuple[str, int]]) -> pa.RecordBatch:
-        phrases, counts = zip(*run)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(run), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
-            names=["lang", "phrase", "n"],
-        )
+    def rows(lang: str, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+        columns = [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()), counts]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
@@ -187,16 +188,19 @@ def count_phrases(
                         parts = known(RangeHash(words.hashes(lower=True)).windows(known_size) ^ own)
                     for size in sizes:
                         phrases, counts = _phrases(words, size, parts, known_size)
-                        trie.add(phrases.to_pylist(), counts.tolist())
+                        trie.add(phrases.filter(pa.array(counts > 1)).to_pylist(), counts[counts > 1].tolist())
+                        yield rows(lang, phrases.filter(pa.array(counts == 1)), pa.array(counts[counts == 1]))
                     if sum(map(len, tries.values())) > most_held:
                         for name, full in tries.items():
                             for run in full.spill(most_held // (2 * len(tries))):
-                                yield rows(name, run)
+                                yield rows(name, *map(pa.array, zip(*run)))
         for name, last in tries.items():
             for run in last.spill(0):
-                yield rows(name, run)
+                yield rows(name, *map(pa.array, zip(*run)))
 
-    return docs.select("lang", "text").mapInArrow(count, RUN_TYPE).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # Tasks have merged what they could, so rows move before they are added up.
+    runs = docs.select("lang", "text").mapInArrow(count, RUN_TYPE).repartition("lang", "phrase")
+    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _cut_scores(phrases: DataFrame, counts: DataFrame) -> DataFrame:

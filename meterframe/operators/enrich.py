@@ -23,6 +23,12 @@ def normalized_city(col: str = "city"):
     return F.lower(F.btrim(F.col(col), F.lit(_WHITESPACE)))
 
 
+def home_regions(meters: DataFrame, gateways: DataFrame) -> DataFrame:
+    """(meter_id, region): the region of each meter's home collector."""
+    home = meters.select("meter_id", F.col("home_gateway_id").alias("gateway_id"))
+    return home.join(gateways.select("gateway_id", "region"), "gateway_id", "left").select("meter_id", "region")
+
+
 def _meter_energy(clean: DataFrame, *buckets) -> DataFrame:
     return clean.groupBy("meter_id", *buckets).agg(F.sum(POWER).alias("power_sum"))
 
@@ -78,11 +84,26 @@ def tariff_zone_shares(clean: DataFrame, meters: DataFrame) -> DataFrame:
 def region_monthly_energy(clean: DataFrame, meters: DataFrame, gateways: DataFrame) -> DataFrame:
     """kWh per region of each meter's home collector and calendar month; unregistered meters form NULL."""
     per_meter_month = _meter_energy(clean, F.year("date").alias("yr"), F.month("date").alias("mo"))
-    home = meters.select("meter_id", F.col("home_gateway_id").alias("gateway_id")).join(
-        gateways.select("gateway_id", "region"), "gateway_id", "left"
-    )
     return (
-        per_meter_month.join(home.select("meter_id", "region"), "meter_id", "left")
+        per_meter_month.join(home_regions(meters, gateways), "meter_id", "left")
         .groupBy("region", "yr", "mo")
         .agg((F.sum("power_sum") / F.lit(60.0)).alias("kwh_month"))
     )
+
+
+def energy_subtotals(clean: DataFrame, meters: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Energy and meters by region, town, tariff and month, with all subtotals and the grand total.
+
+    A flag for each dimension tells rows that sum over it from those of an unknown region, town or
+    tariff. The readings are reduced to meter-months before the sixteen groupings multiply them.
+    """
+    per_meter_month = _meter_energy(clean, F.struct(F.year("date").alias("yr"), F.month("date").alias("mo")).alias("month"))
+    registry = meters.select("meter_id", normalized_city().alias("city"), "tariff").join(home_regions(meters, gateways), "meter_id")
+    totals = per_meter_month.join(registry, "meter_id", "left").cube("region", "city", "tariff", "month")
+    flags = {"region": "all_regions", "city": "all_cities", "tariff": "all_tariffs", "month": "all_months"}
+    found = totals.agg(
+        *[(F.grouping(dimension) == 1).alias(flag) for dimension, flag in flags.items()],
+        (F.sum("power_sum") / F.lit(60.0)).alias("kwh"),
+        F.count_distinct("meter_id").alias("n_meters"),
+    )
+    return found.select("region", "city", "tariff", "month.yr", "month.mo", *flags.values(), "kwh", "n_meters")

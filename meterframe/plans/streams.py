@@ -12,7 +12,7 @@ from meterframe.plans.quality import DEDUPE_READINGS_SQL, LATE_READINGS_SQL
 from meterframe.plans.reports import HOURLY_PROFILE_SQL, ZONE_TOTALS_SQL
 from meterframe.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, METRIC_NAMES
 from meterframe.sources.paths import scratch_path
-from meterframe.streaming import jobs
+from meterframe.streaming import jobs, silence
 from meterframe.streaming.sinks import raw_stream, read_upserted
 
 ONCE = {"availableNow": True}
@@ -108,6 +108,14 @@ def stream_daily_energy_watermarked(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(out).select("date", "kwh")
 
 
+def silent_meter_alarms(spark: SparkSession, tables_dir: str, limit_minutes: int = 1440) -> DataFrame:
+    """Silences of meters, from an alert table kept as readings arrive."""
+    out, ckpt = _paths(spark, "silences")
+    clean = jobs.clean_stream(raw_stream(spark, raw_source(tables_dir)))
+    run(silence.start_silence_alarms(clean, out, ckpt, limit_minutes, ONCE))
+    return silence.current_silences(spark, out)
+
+
 # When the whole table has arrived, each streaming result equals its batch counterpart.
 STREAM_CLEAN_READINGS_SQL = with_clean("SELECT * FROM clean")
 STREAM_DAILY_ENERGY_SQL = with_clean("SELECT date, sum(global_active_power) / 60 AS kwh FROM clean GROUP BY date")
@@ -126,3 +134,11 @@ SELECT gateway_id, date_trunc('hour', received_at) AS window_start, count(*) AS
 FROM parsed GROUP BY 1, 2
 """
 )
+SILENT_METER_ALARMS_SQL = with_clean(
+    """, times AS (SELECT DISTINCT meter_id, datetime FROM clean WHERE datetime IS NOT NULL), gaps AS (
+  SELECT meter_id, datetime AS silent_from, lead(datetime) OVER (PARTITION BY meter_id ORDER BY datetime) AS silent_until,
+         max(datetime) OVER () AS latest FROM times
+)
+SELECT meter_id, silent_from, silent_until FROM gaps WHERE coalesce(silent_until, latest) - silent_from > INTERVAL 1440 MINUTE
+"""
+)

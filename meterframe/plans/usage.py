@@ -12,7 +12,7 @@ from meterframe.sources.clean_table import latest_delivery, write_readings
 from meterframe.sources.paths import scratch_path
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """The table after writing it to a new scratch folder, so that later steps don't repeat its work."""
     path = scratch_path(df.sparkSession, name)
     write_readings(df, path)
@@ -21,14 +21,14 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def meter_tariff_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy cost per meter and month under the meter's tariff, re-sent readings charged once."""
-    hourly = _stored(usage.hourly_energy(dedupe_readings(load_clean(spark, tables_dir))), "hourly_energy")
+    hourly = stored(usage.hourly_energy(dedupe_readings(load_clean(spark, tables_dir))), "hourly_energy")
     prices = spark.read.parquet(table_path(tables_dir, "tariff_prices"))
     return usage.tariff_cost(hourly, load_meters(spark, tables_dir), prices)
 
 
 def complete_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily energy per meter with missing minutes filled by the meter's typical power."""
-    return usage.complete_daily_energy(_stored(usage.hourly_minutes(load_clean(spark, tables_dir)), "hourly_minutes"))
+    return usage.complete_daily_energy(stored(usage.hourly_minutes(load_clean(spark, tables_dir)), "hourly_minutes"))
 
 
 def appliance_runs(spark: SparkSession, tables_dir: str, min_wh: float = 0.0) -> DataFrame:
@@ -44,7 +44,7 @@ def contracted_power_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_profile_job(clean: DataFrame, clusters_path: str, k: int = 4) -> DataFrame:
     """Writes each cluster's size and 24-hour centre to ``clusters_path`` and returns the members."""
-    members, clusters = profiles.cluster_profiles(_stored(profiles.load_profiles(clean), "load_profiles"), k)
+    members, clusters = profiles.cluster_profiles(stored(profiles.load_profiles(clean), "load_profiles"), k)
     write_readings(clusters, clusters_path)
     return members
 

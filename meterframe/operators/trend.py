@@ -282,6 +282,29 @@ def fit_trend_by_key(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fitted.withColumns(slopes).select(*features.columns, "n_train", "n_test", *slopes, pred.alias("kwh_pred"))
 
 
+def backtest(features: DataFrame) -> DataFrame:
+    """How well the model would have forecast each month from the days before it.
+
+    ``features`` is the fleet's feature table: one row per date, so laying it out once for every month
+    with a year of history stays small. Months that cannot be fitted have no row. ``rmse_mean`` is the
+    error of always forecasting the mean of the days before.
+    """
+    month = F.trunc("date", "month")
+    first = features.agg(F.min("date").alias("first"))
+    months = features.select(month.alias("month")).distinct().join(F.broadcast(first)).where(F.date_diff("month", "first") >= 365)
+    laid_out = features.join(F.broadcast(months.select("month")), month <= F.col("month"))
+    fitted = fit_trend_by_key(laid_out.withColumn("is_train", F.col("date") < F.col("month")), ["month"])
+    usual = F.avg(F.when(F.col("is_train"), F.col("kwh"))).over(Window.partitionBy("month"))
+    tested = fitted.withColumn("usual", usual).where(~F.col("is_train"))
+
+    def error(prediction: str):
+        return F.sqrt(F.avg((F.col("kwh") - F.col(prediction)) ** 2))
+
+    return tested.groupBy(F.year("month").alias("yr"), F.month("month").alias("mo"), "n_train", "n_test").agg(
+        error("kwh_pred").alias("rmse"), error("usual").alias("rmse_mean")
+    )
+
+
 def predictions_by_key(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, day_idx, kwh_real, kwh_pred)`` of the test days of all fitted groups."""
     tests = fitted.where(~F.col("is_train"))

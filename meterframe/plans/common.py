@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterframe.operators.cleaning import clean_readings
 from meterframe.schema import MEASURES
 from meterframe.sources.clean_table import write_readings
-from meterframe.sources.paths import temporary_folder
+from meterframe.sources.paths import scratch_path, temporary_folder
 from meterframe.sources.raw import read_raw_table
 
 
@@ -39,6 +39,13 @@ def load_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_readings(load_raw(spark, tables_dir))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table after writing it to a new scratch folder, so that later steps don't repeat its work."""
+    path = scratch_path(df.sparkSession, name)
+    write_readings(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def staged_clean_table(spark: SparkSession, tables_dir: str) -> Iterator[str]:
     """Path of a stored clean table that lasts as long as the block; keep no lazy reads of it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterframe.operators import cleaning
-from meterframe.plans.common import load_clean, load_raw, table_path, with_clean
+from meterframe.plans.common import load_clean, load_meters, load_raw, table_path, with_clean
 from meterframe.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from meterframe.sources import clean_table
 from meterframe.sources.paths import scratch_path
@@ -100,6 +100,34 @@ def write_clean_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_table.scan_partitioned(spark, out)
 
 
+def departed_households(meters: DataFrame) -> DataFrame:
+    """Households all of whose meters have been removed."""
+    return meters.groupBy("household_code").agg(F.every(F.col("removed_on").isNotNull()).alias("gone")).where("gone").select("household_code")
+
+
+def erase_households_job(spark: SparkSession, table: str, meters: DataFrame, households: DataFrame, report_path: str) -> None:
+    """Erases the readings of households (household_code) from the partitioned clean table.
+
+    Adds a row with the number of erased readings per household to ``report_path``. Meters that have
+    served the household at any time count, whatever the date of a reading.
+    """
+    theirs = meters.join(households.distinct(), "household_code", "left_semi").select("meter_id", "household_code")
+    counts = clean_table.scan_partitioned(spark, table).groupBy("meter_id").agg(F.count(F.lit(1)).alias("n"))
+    erased = counts.join(theirs, "meter_id").groupBy("household_code").agg(F.sum("n").alias("n_erased"))
+    erased.write.mode("append").parquet(report_path)
+    clean_table.erase_meters(spark, table, theirs.select("meter_id"))
+
+
+def erase_households(spark: SparkSession, tables_dir: str, households: DataFrame | None = None) -> DataFrame:
+    """Stores the partitioned clean table, erases households (by default departed ones) and returns the rest."""
+    out = scratch_path(spark, "clean_partitioned")
+    clean_table.write_partitioned(load_clean(spark, tables_dir), out)
+    meters = load_meters(spark, tables_dir)
+    chosen = departed_households(meters) if households is None else households
+    erase_households_job(spark, out, meters, chosen, scratch_path(spark, "erased_readings"))
+    return clean_table.scan_partitioned(spark, out)
+
+
 def compact_clean_files(spark: SparkSession, tables_dir: str, files: int = 1) -> DataFrame:
     """Rewrites the clean readings into ``files`` Parquet files and returns them read back."""
     out = scratch_path(spark, "clean_compacted")
@@ -152,6 +180,11 @@ CLEAN_READINGS_SQL = with_clean("SELECT * FROM clean")
 WRITE_CLEAN_PARTITIONED_SQL = with_clean(
     "SELECT *, CAST(year(date) AS INT) AS yr, CAST(month(date) AS INT) AS mo FROM clean"
 )
+ERASE_HOUSEHOLDS_SQL = (
+    WRITE_CLEAN_PARTITIONED_SQL
+    + """ WHERE meter_id NOT IN (SELECT meter_id FROM meters WHERE household_code NOT IN (
+  SELECT household_code FROM meters WHERE removed_on IS NULL))"""
+)
 QUARANTINE_UNDATED_ROWS_SQL = with_clean(
     """
 SELECT r.*, CASE WHEN r.date_text IS NULL OR trim(r.date_text) IN ('', '?') THEN 'missing' ELSE 'invalid' END AS reason

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from meterframe.operators import rollups, trend
-from meterframe.plans.common import load_clean, staged_clean_table, with_clean
+from meterframe.plans.common import load_clean, staged_clean_table, stored, with_clean
 from meterframe.sources.clean_table import scan_readings
 from meterframe.sources.paths import scratch_path
 
@@ -100,6 +100,11 @@ def forecast_daily_energy(spark: SparkSession, tables_dir: str, horizon: int = 6
     return trend.forecast(_daily(spark, tables_dir), horizon)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the fleet model's forecast of each past month from the days before it."""
+    return trend.backtest(stored(daily_features(spark, tables_dir), "daily_features"))
+
+
 def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the fleet model's test rows as CSV and returns them read back."""
     path = scratch_path(spark, "predictions_csv")

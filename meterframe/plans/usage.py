@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterframe.operators import profiles, usage
 from meterframe.operators.quality import dedupe_readings
-from meterframe.plans.common import load_clean, load_meters, table_path, with_clean
+from meterframe.plans.common import load_clean, load_meters, stored, table_path, with_clean
 from meterframe.schema import ZONES
 from meterframe.sources.clean_table import latest_delivery, write_readings
 from meterframe.sources.paths import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The table after writing it to a new scratch folder, so that later steps don't repeat its work."""
-    path = scratch_path(df.sparkSession, name)
-    write_readings(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def meter_tariff_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy cost per meter and month under the meter's tariff, re-sent readings charged once."""
     hourly = stored(usage.hourly_energy(dedupe_readings(load_clean(spark, tables_dir))), "hourly_energy")

@@ -147,6 +147,32 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("meter_id", "datetime"
     return best.select(*[F.col(k) if k in keys else F.col(f"w.{k}").alias(k) for k in CLEAN_COLUMNS])
 
 
+def erase_meters(spark: SparkSession, path: str, meters: DataFrame) -> None:
+    """Removes every reading of the given meters (meter_id) from the table that ``write_partitioned`` stores.
+
+    Only months with such readings are rewritten. What stays of them first goes to a staging table
+    beside the table, ``<path>.staging``, from which the next run restores months that a stopped run left
+    missing. Erasing again changes nothing.
+    """
+    staging = f"{path.rstrip('/')}.staging"
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        swap_months(spark, staging, path)
+    stored = scan_partitioned(spark, path)
+    # At most one row per calendar month.
+    touched = [(r["yr"], r["mo"]) for r in stored.join(meters, "meter_id", "left_semi").select("yr", "mo").distinct().collect()]
+    if touched:
+        months = spark.createDataFrame(touched, "yr int, mo int")
+        kept = stored.join(F.broadcast(months), ["yr", "mo"], "left_semi").join(meters, "meter_id", "left_anti")
+        kept.select(*PARTITIONED_SCHEMA.names).write.mode("overwrite").parquet(staging)
+        swap_months(spark, staging, path)
+        left = {tuple(r) for r in spark.read.schema(PARTITIONED_SCHEMA).parquet(staging).select("yr", "mo").distinct().collect()}
+        for yr, mo in sorted(set(touched) - left):
+            # Nothing stays of this month, so no written row replaces it.
+            spark.createDataFrame([], CLEAN_SCHEMA).write.mode("overwrite").parquet(f"{path}/yr={yr}/mo={mo}")
+    # An empty staging table marks the swap as done and holds no erased reading.
+    spark.createDataFrame([], PARTITIONED_SCHEMA).write.mode("overwrite").parquet(staging)
+
+
 def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     """Merges clean readings into a table with one row per meter and minute.
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,23 @@ def test_seeded_random_split_predicts_held_out_days(spark):
     assert all(abs(r.kwh_real - r.kwh_pred) < 1e-6 for r in rows)
     again = {r.day_idx for r in trend.seeded_split_predictions(daily, seed=42).collect()}
     assert again == {r.day_idx for r in rows}
+
+
+def test_backtest_equals_plain_fits(spark):
+    rng = np.random.default_rng(3)
+    dates = [dt.date(2021, 3, 5) + dt.timedelta(days=i) for i in range(500) if i % 11]
+    kwh = [10 + 3 * np.sin(2 * np.pi * d.timetuple().tm_yday / 365) + d.weekday() + rng.random() for d in dates]
+    features = trend.daily_features(spark.createDataFrame(list(zip(dates, map(float, kwh))), "date date, kwh double"))
+    got = {(r.yr, r.mo): r for r in trend.backtest(features).collect()}
+    rows = features.orderBy("date").toPandas()
+    x = np.column_stack([np.ones(len(rows)), rows[list(trend.FIT_FEATURES)].astype(float)])
+    y = rows.kwh.to_numpy()
+    # The first month with a year of days before its first one is April 2022.
+    assert sorted(got) == [(2022, 4), (2022, 5), (2022, 6), (2022, 7)]
+    for (yr, mo), r in got.items():
+        train = np.array([d < dt.date(yr, mo, 1) for d in rows.date])
+        test = np.array([(d.year, d.month) == (yr, mo) for d in rows.date])
+        fit = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+        errors = y[test] - x[test] @ fit, y[test] - y[train].mean()
+        assert (r.n_train, r.n_test) == (train.sum(), test.sum())
+        assert [r.rmse, r.rmse_mean] == pytest.approx([np.sqrt(np.mean(e**2)) for e in errors])

@@ -9,7 +9,7 @@ ids form windows whose lengths are powers of two, so nothing is padded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from meterframe.llm.tables import id_and_text
 PIECES_TYPE = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
-# Partly filled windows that a task keeps; beyond it they are joined and cut like those at the end.
+# Partly filled windows that a task keeps, which bounds its memory. Beyond it, the fullest are cut and joined
+# until half are left; the others stay where they are.
 MOST_OPEN = 4096
 # Sequence ids of one task; with them 2**23 tasks can number theirs apart.
 TASK_SEQUENCES = 1 << 40
@@ -74,14 +75,38 @@ class WindowPacker:
         self._levels[level + rest] += 1
         self._n_open += 1
         if self._n_open > MOST_OPEN:
-            self.close()
+            self._join_fullest(MOST_OPEN // 2)
+
+    def _take_fullest(self, most: int) -> list[Piece]:
+        """Removes the fullest windows until at most ``most`` are open, and returns their pieces."""
+        taken: list[Piece] = []
+        for level in range(self.size - 1, 0, -1):
+            while self._open[level] and self._n_open > most:
+                taken += self._open[level].pop()
+                self._levels[level] -= 1
+                self._n_open -= 1
+        return taken
+
+    def _join_fullest(self, most: int) -> None:
+        window = self._join(self._take_fullest(most), lambda _: self.size)
+        if window:
+            level = sum(len(piece[2]) for piece in window)
+            self._open[level].append(window)
+            self._levels[level] += 1
+            self._n_open += 1
 
     def close(self) -> None:
         """Cuts and joins everything still open into full windows and powers of two."""
-        left = [piece for level in reversed(self._open) for window in level for piece in window]
+        self._join(self._take_fullest(0), self._next_length)
+
+    def _join(self, left: list[Piece], length: Callable[[int], int]) -> list[Piece]:
+        """Fills windows with pieces, cut where one is full; returns the last one if it isn't.
+
+        ``length`` gives the length of the next window from the number of ids left.
+        """
         remaining = sum(len(piece[2]) for piece in left)
         window: list[Piece] = []
-        room = target = self._next_length(remaining)
+        room = target = length(remaining)
         for doc_id, start, ids, total in left:
             while len(ids):
                 part = ids[:room]
@@ -90,11 +115,9 @@ class WindowPacker:
                 if room == 0:
                     self.done.append(window)
                     remaining -= target
-                    window, room = [], self._next_length(remaining)
+                    window, room = [], length(remaining)
                     target = room
-        self._levels[:] = 0
-        self._open = [[] for _ in range(self.size)]
-        self._n_open = 0
+        return window
 
     def _next_length(self, remaining: int) -> int:
         return self.size if remaining >= self.size else 1 << max(remaining.bit_length() - 1, 0)

@@ -1,7 +1,8 @@
 """Quality rules: repetition limits, and how far a text's make-up is from that of its language.
 
 A first pass counts characters by class and the most common words of a few languages in every text
-and sums their shares up by language, so a huge text weighs no more than any other. A second pass
+and sums their shares up by language, so a huge text weighs no more than any other. Texts that fail the
+repetition limits don't count, so junk doesn't become the norm. A second pass
 rejects texts whose own histogram lies too far from that reference by Jensen-Shannon distance. Short
 texts have ragged histograms, so a histogram is judged only from a minimum length on.
 
@@ -116,6 +117,11 @@ class Measures:
     classes: np.ndarray
     words: np.ndarray
 
+    def failed(self) -> np.ndarray:
+        """Texts that are too short or repeat too much."""
+        n_words = self.counts["n_words"]
+        return (n_words < LEAST_WORDS) | (100 * self.counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words)
+
 
 def measure(words: Words) -> Measures:
     n, n_classes, n_known = len(words.offsets) - 1, len(CLASSES), len(_KNOWN)
@@ -151,7 +157,8 @@ def references(text: Column, docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, _, words in pieces(batch.column(0)):
                 m = measure(words)
-                np.add.at(sums, m.language, np.hstack([_shares(m.classes), _shares(m.words)]))
+                sound = ~m.failed()
+                np.add.at(sums, m.language[sound], np.hstack([_shares(m.classes), _shares(m.words)])[sound])
         language, place = np.indices(sums.shape)
         columns = [pa.array(x.ravel().astype(np.int64)) for x in (language, place, sums)]
         yield pa.RecordBatch.from_arrays(columns, names=["language", "place", "n"])
@@ -188,8 +195,7 @@ def verdict(text: Column, reference: np.ndarray) -> Column:
             unknown = m.language == UNKNOWN
             class_distance = np.where(unknown, distance(m.classes @ _PLAIN, plain), distance(m.classes, own[:, : len(CLASSES)]))
             word_distance = np.where(unknown, 0.0, distance(m.words, own[:, len(CLASSES) :]))
-            n_words = m.counts["n_words"]
-            failed = (n_words < LEAST_WORDS) | (100 * m.counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words)
+            n_words, failed = m.counts["n_words"], m.failed()
             far = (m.counts["word_chars"] >= LEAST_CHARS) & (class_distance > np.where(unknown, MOST_PLAIN_DISTANCE, MOST_CLASS_DISTANCE))
             far |= (n_words >= LEAST_WORDS_JUDGED) & (word_distance > MOST_WORD_DISTANCE)
             columns = {name: pa.array(values.astype(np.int64)) for name, values in m.counts.items()}

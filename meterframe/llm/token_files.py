@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterframe.llm.encoding import binary_column, encoder
@@ -27,7 +27,8 @@ SAMPLE = 256
 # Fields of an Elias-Fano sequence.
 _SEQUENCE = "struct<n: long, base: long, low_bits: int, lows: binary, highs: binary, samples: binary>"
 SHARDS_TYPE = (
-    f"part int, shard int, before long, n_ids long, id_bytes int, unnamed long, doc_ids {_SEQUENCE}, ends {_SEQUENCE}, ids binary"
+    "part int, shard int, before long, n_ids long, id_bytes int, unnamed long, first_doc long, last_doc long,"
+    f" doc_ids {_SEQUENCE}, ends {_SEQUENCE}, ids binary"
 )
 
 
@@ -101,6 +102,7 @@ def _shard(part: int, shard: int, before: int, doc_ids: list[int | None], ids: l
     ends = np.cumsum([len(x) for x in ids])
     return {
         "part": part, "shard": shard, "before": before, "n_ids": int(ends[-1]), "id_bytes": 4 if wide else 2, "unnamed": len(doc_ids) - len(named),
+        "first_doc": int(named[0]) if len(named) else None, "last_doc": int(named[-1]) if len(named) else None,
         "doc_ids": EliasFano.of(named).row(), "ends": EliasFano.of(ends).row(),
         "ids": np.concatenate(ids).astype("<u4" if wide else "<u2").tobytes(),
     }
@@ -144,14 +146,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     ranged.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
 
 
-def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards of a token table with ``part_start``, the ids of all parts before theirs."""
+def _placed_shards(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The chosen shards of a token table with ``part_start``, the ids of all parts before theirs."""
     shards = spark.read.schema(SHARDS_TYPE).parquet(path)
     # One row per task that wrote, so this stays as small as Spark's own list of partitions.
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("part_start"))
-    return shards.join(F.broadcast(starts), "part")
+    return shards.where(chosen).join(F.broadcast(starts), "part")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -176,13 +178,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "ids"],
                 )
 
-    return _placed_shards(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")
+    return _placed_shards(spark, path, F.lit(True)).mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
     """The requested documents of a token table, with the columns of ``read_tokens``.
 
-    Documents and their boundaries are looked up by ``select``, so no others are decoded. All
+    Shards store their first and last doc_id, so only those around a requested one are read. Documents
+    and their boundaries are looked up by ``select``, so no others are decoded. All
     documents that share a requested id are returned; ids that the table lacks are left out.
     """
     wanted = sorted(set(doc_ids))
@@ -206,4 +209,7 @@ def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> Da
                     shape = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
                     yield pa.RecordBatch.from_pylist(found, shape)
 
-    return _placed_shards(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")
+    held = F.exists(F.lit(wanted).cast("array<long>"), lambda d: d.between(F.col("first_doc"), F.col("last_doc")))
+    # The outermost ids are compared first, since such a filter reaches the files.
+    around = (F.col("last_doc") >= min(wanted, default=0)) & (F.col("first_doc") <= max(wanted, default=0))
+    return _placed_shards(spark, path, around & held).mapInArrow(run, "doc_id long, start long, ids binary")

@@ -139,6 +139,29 @@ def test_texts_of_other_scripts_are_kept_and_leave_english_alone(spark):
     assert [r.verdict.kept for r in alone] == [True] * 11 + [False] * 2
 
 
+def test_junk_does_not_become_the_norm(spark):
+    english = "the of and to a in house water people small river found letter morning street window garden paper simple answer"
+    good = [prose(english, 30 + i) for i in range(20)]
+    # Made-up junk: English words, but always the same line of figures and marks.
+    junk = [f"the {i} of 12,50 - 99,00 (a) to 17:30; in 2024! " * 40 for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(good + junk)), "doc_id long, text string")
+    kept = [r.verdict.kept for r in quality_rules.judge(docs).orderBy("doc_id").collect()]
+    assert kept == [True] * 20 + [False] * 80
+
+
+def test_distances_equal_a_plain_calculation():
+    rng = np.random.default_rng(6)
+    own, reference = rng.integers(0, 9, (20, 5)), rng.integers(0, 9, (20, 5))
+    own[0] = 0
+    for p, q, d in zip(own, reference, quality_rules.distance(own, reference)):
+        if p.sum() == 0:
+            assert d == 0
+            continue
+        p, q = p / p.sum(), q / q.sum()
+        terms = [x * np.log2(x / ((x + y) / 2)) for a, b in ((p, q), (q, p)) for x, y in zip(a, b) if x > 0]
+        assert d == pytest.approx(np.sqrt(sum(terms) / 2))
+
+
 def test_top_k_matches_a_full_scan(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(0, 0.2, (300, 8)), 1)

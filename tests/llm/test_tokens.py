@@ -73,6 +73,36 @@ def test_packing_keeps_every_id_once_without_padding(docs):
     assert all(n <= 64 and n & (n - 1) == 0 for n in lengths)
 
 
+def test_each_remainder_goes_where_squared_counts_stay_smallest():
+    rng = random.Random(4)
+    packer = packing.WindowPacker(16)
+    for _ in range(500):
+        length, counts = rng.randrange(1, 16), packer._levels.copy()
+
+        def squares(level):
+            after = counts.copy()
+            after[level] -= level > 0
+            after[level + length] += level + length < 16
+            return int((after[1:16] ** 2).sum())
+
+        allowed = [0, *(h for h in range(1, 17 - length) if counts[h])]
+        assert squares(packer.best_level(length)) == min(map(squares, allowed))
+        packer.add(1, np.zeros(length, dtype="<u4"))
+
+
+def test_a_task_with_many_open_windows_joins_the_fullest(monkeypatch):
+    monkeypatch.setattr(packing, "MOST_OPEN", 20)
+    packer = packing.WindowPacker(64)
+    for doc in range(300):
+        packer.add(doc, np.full(33 + doc % 7, doc, dtype="<u4"))
+        assert packer._n_open == packer._levels.sum() <= 20
+    packer.close()
+    lengths = [sum(len(ids) for _, _, ids, _ in window) for window in packer.done]
+    assert sum(lengths) == sum(33 + doc % 7 for doc in range(300)) and lengths.count(64) >= len(lengths) - 6
+    pieces = sorted((doc, start, len(ids)) for window in packer.done for doc, start, ids, _ in window)
+    assert all(start == (before[1] + before[2] if before[0] == doc else 0) for before, (doc, start, _) in zip([(-1, 0, 0), *pieces], pieces))
+
+
 def test_token_table_round_trip(spark, docs, workdir):
     path = tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
@@ -94,6 +124,9 @@ def test_requested_documents_equal_those_of_the_whole_table(spark, workdir):
     found = token_files.read_documents(spark, f"{workdir}/some", wanted).collect()
     whole = token_files.read_tokens(spark, f"{workdir}/some").where(F.col("doc_id").isin(wanted)).collect()
     assert len(found) == 5
+    assert token_files.read_documents(spark, f"{workdir}/some", []).count() == 0
+    plan = token_files.read_documents(spark, f"{workdir}/some", [70])._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(last_doc,70)" in plan
     assert sorted(map(tuple, found)) == sorted(map(tuple, whole))
 
 

@@ -269,9 +269,10 @@ def keep_one(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """
     groups = find_groups(docs, size, percent).where("group IS NOT NULL")
     first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
-    chosen = first.select(F.col("first.row").alias("row__"))
+    chosen = first.select(F.col("first.row").alias("key"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumn("key__", F.xxhash64(F.col("doc_id").cast("long"), text))
-    empty = text.rlike(r"^[\x20\x09-\x0D]*$")
-    kept = keyed.where(~empty).join(chosen, F.col("key__") == F.col("row__"), "left_semi").dropDuplicates(["key__"])
-    return kept.union(keyed.where(empty)).drop("key__")
+    blank = text.rlike(r"^[\x20\x09-\x0D]*$")
+    # The given columns travel as one, so that none can clash with those added here.
+    keyed = docs.select(F.struct("*").alias("given"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("key"), blank.alias("blank"))
+    kept = keyed.where("NOT blank").join(chosen, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("given.*").union(keyed.where("blank").select("given.*"))

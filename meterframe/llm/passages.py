@@ -178,11 +178,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, seed: int = SEED_WORDS, in
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     row = F.xxhash64(doc, text)
     rows = docs.select(row.alias("row"), doc.alias("doc"), text.alias("text"))
-    ranges = _by_row(repeated_ranges(rows, length, min(seed, length))).toDF("row__", "ranges__")
+    ranges = _by_row(repeated_ranges(rows, length, min(seed, length))).toDF("key", "ranges")
 
     def run(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         return cut(texts, ranges, length)
 
-    joined = docs.withColumn("key__", row).join(ranges, F.col("key__") == F.col("row__"), "left")
-    result: Column = F.arrow_udf(run, CUT_TYPE).asNondeterministic()(text, F.col("ranges__"))
-    return joined.withColumn(into, result).drop("key__", "row__", "ranges__")
+    # The given columns travel as one, so that none can clash with those added here.
+    joined = docs.select(F.struct("*").alias("given"), row.alias("key")).join(ranges, "key", "left")
+    result: Column = F.arrow_udf(run, CUT_TYPE).asNondeterministic()(F.col("given.text").cast("string"), F.col("ranges"))
+    others = [F.col("given")[c].alias(c) for c in docs.columns if c.lower() != into.lower()]
+    return joined.select("given", result.alias("cut")).select(*others, F.col("cut").alias(into))

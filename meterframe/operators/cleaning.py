@@ -24,21 +24,6 @@ def null_sentinels(df: DataFrame, cols: Sequence[str], tokens: Iterable[str] = (
     )
 
 
-def cast_measures(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
-    """Parses measure text into doubles; anything that is not a finite decimal becomes NULL."""
-    return df.withColumns({c: parse_measure(c) for c in cols})
-
-
-def nan_to_null(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
-    """Turns NaN into NULL so that aggregates skip it."""
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})
-
-
-def nan_to_zero(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
-    """Turns NaN into 0.0 and leaves NULL as NULL (unlike ``fillna(0)``, which would lower means)."""
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(0.0)) for c in cols})
-
-
 def drop_undated(df: DataFrame) -> DataFrame:
     """Keeps rows with a parsed date, even when their time or all measures are NULL."""
     return df.where(F.col("date").isNotNull())

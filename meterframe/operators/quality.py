@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterframe.functions.parsing import measure_class, parse_date, trimmed_length
+from meterframe.functions.parsing import measure_class, trimmed_length
 from meterframe.operators.cleaning import with_parsed_fields
 from meterframe.operators.rollups import POWER, timed
 from meterframe.schema import CLEAN_COLUMNS, MEASURES

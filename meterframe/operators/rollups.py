@@ -30,17 +30,6 @@ def metric_column(m: Metric) -> Column:
     return expr.alias(m.name)
 
 
-def convert_units(totals: DataFrame, divisors: dict[str, float]) -> DataFrame:
-    """Divides summed columns by unit divisors after aggregation (kW-minutes / 60 = kWh,
-    Wh / 1000 = kWh)."""
-    return totals.withColumns({c: F.col(c) / F.lit(float(d)) for c, d in divisors.items()})
-
-
-def order_series(df: DataFrame, *keys: str) -> DataFrame:
-    """Ascending sort of a report by its series key (date, hour, year or day index)."""
-    return df.orderBy(*keys)
-
-
 def energy_kwh(alias: str = "kwh") -> Column:
     """Active energy of a group in kWh: the sum of minute-mean kW divided by 60."""
     return (F.sum(POWER) / F.lit(60.0)).alias(alias)

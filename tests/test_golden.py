@@ -116,12 +116,6 @@ def test_wall_clock_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_nan_to_zero_keeps_null(spark):
-    df = spark.createDataFrame([(float("nan"),), (None,), (2.0,)], "x double")
-    assert [r.x for r in cleaning.nan_to_zero(df, ["x"]).collect()] == [0.0, None, 2.0]
-    assert [r.x for r in cleaning.nan_to_null(df, ["x"]).collect()] == [None, None, 2.0]
-
-
 def test_undefined_ratios_are_null(spark):
     rows = [raw_row("1/1/2020", f"{h}:00:00", "1.0", "0", "230", "0", "0", "0", "0") for h in range(3)]
     clean = cleaning.clean_readings(raw_frame(spark, rows))
@@ -136,11 +130,3 @@ def test_undefined_ratios_are_null(spark):
 def test_negative_remainder_is_kept(spark):
     clean = cleaning.clean_readings(raw_frame(spark, [raw_row("1/1/2020", "1:00:00", "0.06", "0", "230", "1", "5", "0", "0")]))
     assert summary.zone_totals(clean).first().other_kwh < 0
-
-
-def test_unit_conversion_and_ordering(spark, clean):
-    sums = clean.groupBy("date").agg(F.sum("global_active_power").alias("p"), F.sum("sub_metering_1").alias("s"))
-    conv = rollups.convert_units(sums, {"p": 60, "s": 1000})
-    got = as_map(rollups.order_series(conv, "date"), "date", "p")
-    assert approx_eq(got[D(2006, 12, 31)], 0.15)
-    assert [r.date for r in rollups.order_series(conv, "date").collect()] == sorted(got)

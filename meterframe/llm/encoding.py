@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from meterframe.llm.words import LOWER, SPACE, find_words, range_hashes, text_bytes
 
-# Distinct runs that one worker remembers; with about five ids each, some 40 MB.
-MOST_RUNS = 1_000_000
+# Distinct runs that one worker remembers; with about five ids each, some 55 MB.
+MOST_RUNS = 1_500_000
 PIECE_BYTES = 2 << 20
 
 

@@ -53,27 +53,29 @@ def start_clean_readings(raw: DataFrame, out_path: str, checkpoint: str, trigger
     return _writer(clean_stream(raw), checkpoint, trigger, "append").format("parquet").start(out_path)
 
 
-def _start_upsert(agg: DataFrame, result_path: str, checkpoint: str, trigger: dict | None, prepare=None) -> StreamingQuery:
-    return _writer(agg, checkpoint, trigger, "update").foreachBatch(upsert_writer(result_path, prepare)).start()
+def _start_upsert(
+    agg: DataFrame, keys: Sequence[str], result_path: str, checkpoint: str, trigger: dict | None, prepare=None
+) -> StreamingQuery:
+    return _writer(agg, checkpoint, trigger, "update").foreachBatch(upsert_writer(result_path, keys, prepare)).start()
 
 
 def start_daily_energy(
     raw: DataFrame, result_path: str, checkpoint: str, keys: Sequence[str] = (), trigger: dict | None = None
 ) -> StreamingQuery:
     """Keeps kWh per ``keys`` and date up to date; late rows update their day."""
-    return _start_upsert(rollups.daily_energy(clean_stream(raw), keys), result_path, checkpoint, trigger)
+    return _start_upsert(rollups.daily_energy(clean_stream(raw), keys), [*keys, "date"], result_path, checkpoint, trigger)
 
 
 def start_hourly_profile(
     raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None, keys: Sequence[str] = ()
 ) -> StreamingQuery:
     """Keeps the hour-of-day profile of the seven metrics (per ``keys``) up to date."""
-    return _start_upsert(rollups.hourly_profile(clean_stream(raw), keys), result_path, checkpoint, trigger)
+    return _start_upsert(rollups.hourly_profile(clean_stream(raw), keys), [*keys, "hour"], result_path, checkpoint, trigger)
 
 
 def start_zone_totals(raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps whole-period zone energy up to date (one running row)."""
-    return _start_upsert(summary.zone_totals(clean_stream(raw)), result_path, checkpoint, trigger)
+    return _start_upsert(summary.zone_totals(clean_stream(raw)), [], result_path, checkpoint, trigger)
 
 
 def gateway_counts(raw: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def start_gateway_counts(raw: DataFrame, result_path: str, checkpoint: str, trig
     def flatten(batch: DataFrame) -> DataFrame:
         return batch.select("gateway_id", F.col("w.start").alias("window_start"), "n_rows", "n_undated")
 
-    return _start_upsert(gateway_counts(raw), result_path, checkpoint, trigger, flatten)
+    return _start_upsert(gateway_counts(raw), ["gateway_id", "window_start"], result_path, checkpoint, trigger, flatten)
 
 
 def start_late_readings(
@@ -115,7 +117,7 @@ def flatten_dedupe(batch: DataFrame) -> DataFrame:
 
 def start_dedupe_readings(raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stores each reading once; an earlier-received copy arriving later replaces the stored one."""
-    return _start_upsert(dedupe_state(clean_stream(raw)), result_path, checkpoint, trigger, flatten_dedupe)
+    return _start_upsert(dedupe_state(clean_stream(raw)), DEDUPE_KEYS, result_path, checkpoint, trigger, flatten_dedupe)
 
 
 def start_daily_energy_watermarked(

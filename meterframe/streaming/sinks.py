@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterframe.schema import RAW_COLUMNS, RAW_SCHEMA
-from meterframe.sources.paths import path_exists
+from meterframe.sources.paths import child_names, delete_folder, path_exists
+
+# Folder of an upsert sink's snapshots (Spark's readers skip names that start with an underscore), and
+# the number of micro-batches from one snapshot to the next.
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_EVERY = 50
 
 
 def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,16 +24,60 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path).select(*RAW_COLUMNS)
 
 
-def upsert_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def _epochs(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of all finished ``epoch=<number>`` folders below a folder, ascending."""
+    names = [name for name in child_names(spark, folder) if name.startswith("epoch=")]
+    return sorted(int(name.partition("=")[2]) for name in names if path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
+def _versions(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot and of all micro-batches after it, with their ``epoch``.
+
+    With ``before``, snapshots from that epoch on are left out.
+    """
+    snapshots = [n for n in _epochs(spark, f"{path}/{SNAPSHOTS}") if before is None or n < before]
+    if not snapshots:
+        return spark.read.parquet(path)
+    newest = snapshots[-1]
+    stored = spark.read.option("basePath", f"{path}/{SNAPSHOTS}").parquet(f"{path}/{SNAPSHOTS}/epoch={newest}")
+    later = [f"{path}/epoch={n}" for n in _epochs(spark, path) if n > newest]
+    return stored.unionByName(spark.read.option("basePath", path).parquet(*later)) if later else stored
+
+
+def _latest(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the row of the newest epoch; older ones are dropped before the shuffle."""
+    latest = F.max_by(F.struct(*values), F.col("epoch")).alias("v")
+    return versions.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def upsert_writer(
+    path: str,
+    keys: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each micro-batch's changed rows to ``path/epoch=<id>``.
 
     A replayed micro-batch (after a restart) overwrites its own epoch folder, so the sink is
     exactly-once; readers keep the newest epoch's row per key (``read_upserted``).
+
+    Every ``snapshot_every`` micro-batches the current table is stored as a snapshot. Folders that the
+    snapshot before it replaced are then deleted if this writer made them, so a reader has one whole
+    interval to finish. ``replaced_folders`` names those left by earlier runs.
     """
+    own: set[str] = set()
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{path}/epoch={int(epoch_id)}")
+        spark, epoch = batch.sparkSession, int(epoch_id)
+        rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        own.add(f"{path}/epoch={epoch}")
+        if (epoch + 1) % snapshot_every == 0:
+            unused = own.intersection(replaced_folders(spark, path))
+            own.add(compact_upserted(spark, path, keys, epoch))
+            for folder in unused:
+                delete_folder(spark, folder)
+            own.difference_update(unused)
 
     return write
 
@@ -36,19 +85,29 @@ def upsert_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None =
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current table of an upsert sink: per key, the row of the newest epoch.
 
-    A ``max_by`` aggregation, so older versions are dropped map-side before the shuffle.
+    Reads the newest snapshot and the micro-batches after it.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no upsert table at {path}")
-    df = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("epoch")).alias("v")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _latest(_versions(spark, path), keys, values)
 
 
-def compact_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], out_path: str) -> None:
-    """Writes the current table of an upsert sink as one snapshot, replacing ``out_path``.
+def compact_upserted(spark: SparkSession, path: str, keys: Sequence[str], epoch: int) -> str:
+    """Stores the table as it is after micro-batch ``epoch``, the newest one, and returns the snapshot's folder.
 
-    The sink gains one small epoch folder per micro-batch; a periodic snapshot gives readers a
-    single table to scan (reading it needs no per-key resolution).
+    A snapshot repeated after a restart is built from the one before it, never from itself.
     """
-    read_upserted(spark, path, keys, values).write.mode("overwrite").parquet(out_path)
+    versions = _versions(spark, path, before=epoch)
+    values = [c for c in versions.columns if c not in (*keys, "epoch")]
+    folder = f"{path}/{SNAPSHOTS}/epoch={epoch}"
+    _latest(versions, keys, values).write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def replaced_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of an upsert sink that the newest snapshot replaces: removing them changes no result."""
+    snapshots = _epochs(spark, f"{path}/{SNAPSHOTS}")
+    if not snapshots:
+        return []
+    batches = [f"{path}/epoch={n}" for n in _epochs(spark, path) if n <= snapshots[-1]]
+    return batches + [f"{path}/{SNAPSHOTS}/epoch={n}" for n in snapshots[:-1]]

@@ -3,6 +3,7 @@
 import glob
 import os
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from meterframe.operators import cleaning, quality, rollups, summary
 from meterframe.schema import CLEAN_COLUMNS, METRIC_NAMES
 from meterframe.sources.raw import read_raw_table
 from meterframe.streaming import jobs
-from meterframe.streaming.sinks import compact_upserted, raw_stream, read_upserted
+from meterframe.streaming.sinks import raw_stream, read_upserted, replaced_folders, upsert_writer
 from tests.conftest import assert_frames_match, sf_dir
 
 ONCE = {"availableNow": True}
@@ -66,13 +67,31 @@ def test_clean_stream_survives_restart(spark, landing, workdir):
     assert sum(c["n_undated"] for c in counts) == cleaning.count_undated(raw).first()[0]
 
 
-def test_upsert_snapshot(spark, landing, workdir):
+def test_upsert_snapshots_replace_older_folders(spark, landing, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "upsert_writer", partial(upsert_writer, snapshot_every=2))
     out, ckpt = os.path.join(workdir, "t"), os.path.join(workdir, "c")
-    _run_in_two_halves(spark, landing, lambda s: jobs.start_daily_energy(s, out, ckpt, (), ONCE))
-    snap = os.path.join(workdir, "snapshot")
-    compact_upserted(spark, out, ["date"], ["kwh"], snap)
-    want = read_upserted(spark, out, ["date"], ["kwh"])
-    assert_frames_match(_pdf(spark.read.parquet(snap), ["date", "kwh"]), _pdf(want, ["date", "kwh"]))
+    raw = _run_in_two_halves(spark, landing, lambda s: jobs.start_daily_energy(s, out, ckpt, (), ONCE))
+    want = _pdf(rollups.daily_energy(cleaning.clean_readings(raw)), ["date", "kwh"])
+    assert_frames_match(_pdf(read_upserted(spark, out, ["date"], ["kwh"]), ["date", "kwh"]), want)
+    # The second run deleted only what it had made itself; the first run's folders may go by hand.
+    left = replaced_folders(spark, out)
+    assert os.path.join(out, "epoch=0") in left
+    for folder in left:
+        shutil.rmtree(folder)
+    assert replaced_folders(spark, out) == []
+    assert_frames_match(_pdf(read_upserted(spark, out, ["date"], ["kwh"]), ["date", "kwh"]), want)
+
+
+def test_upsert_snapshot_is_repeatable_and_later_batches_win(spark, workdir):
+    out = os.path.join(workdir, "t")
+    write = upsert_writer(out, ["k"], snapshot_every=2)
+    batches = [[(1, "a"), (None, "n")], [(1, "b"), (2, "c")], [(2, None)], [(3, "d")], [(1, "e")]]
+    for epoch, rows in enumerate(batches):
+        for _ in range(2 if epoch in (1, 3) else 1):  # as if the stream had stopped before noting the batch
+            write(spark.createDataFrame(rows, "k int, v string"), epoch)
+    got = {(r.k, r.v) for r in read_upserted(spark, out, ["k"], ["v"]).collect()}
+    assert got == {(None, "n"), (1, "e"), (2, None), (3, "d")}
+    assert not os.path.exists(os.path.join(out, "epoch=0"))
 
 
 def test_daily_energy_stream(spark, landing, workdir):
@@ -113,8 +132,11 @@ def test_late_and_gateway_streams(spark, landing, workdir):
     out, ckpt = os.path.join(workdir, "g"), os.path.join(workdir, "gc")
     _run_in_two_halves(spark, landing, lambda s: jobs.start_gateway_counts(s, out, ckpt, ONCE))
     got = read_upserted(spark, out, ["gateway_id", "window_start"], ["n_rows", "n_undated"])
-    assert got.groupBy().sum("n_rows").first()[0] == raw.count()
-    assert got.groupBy().sum("n_undated").first()[0] == cleaning.count_undated(raw).first()[0]
+    hour = F.date_trunc("hour", "received_at").alias("window_start")
+    undated = F.count_if(cleaning.parse_date("date_text").isNull()).alias("n_undated")
+    want = raw.groupBy("gateway_id", hour).agg(F.count("*").alias("n_rows"), undated)
+    cols = ["gateway_id", "window_start", "n_rows", "n_undated"]
+    assert_frames_match(_pdf(got, cols), _pdf(want, cols))
 
 
 def test_watermarked_stream_drops_rows_past_the_limit(spark, workdir):

@@ -43,7 +43,7 @@ ENDED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
     "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
     "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
-}
+}
 MARKS = re.compile(r"[.,;:!?、。，？！]")
 
 # Weights of a block and its neighbours on each side when ratios are smoothed.

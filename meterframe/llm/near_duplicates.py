@@ -35,7 +35,8 @@ BLOCKS_PER_RANGE = 8
 COUNTS_TYPE = "part int, block int, n int, grams binary, sets binary"
 CLASSES_TYPE = "part int, block int, classes binary"
 SIGNATURES_TYPE = (
-    "row long, doc_id long, n_shingles long, set_key long, n_shared long, rarest array<long>, shingles array<long>"
+    "row long, doc_id long, n_shingles long, set_key long, n_shared long, common double, rarest array<long>, "
+    "shingles array<long>"
 )
 
 
@@ -123,12 +124,13 @@ def _sign_block(table: pa.Table, classes: pa.Table, size: int, percent: int) ->
     if classes.num_rows:
         known = np.frombuffer(b"".join(classes.sort_by("part")["classes"].to_pylist()), dtype=np.uint8)
     class_of = known[np.searchsorted(distinct(shingles.flat), shingles.flat)]
-    n_shared, rarest, sets = [], [], []
+    n_shared, common, rarest, sets = [], [], [], []
     for lo, hi in zip(shingles.bounds[:-1].tolist(), shingles.bounds[1:].tolist()):
         own, n = class_of[lo:hi], hi - lo
         least = -(-percent * n // 100)
         shared = int(np.count_nonzero(own > 1))
         n_shared.append(shared)
+        common.append(float(own.mean()) if n else 0.0)
         if n == 0 or shared < least:
             rarest.append(None)
             sets.append(None)
@@ -144,6 +146,7 @@ def _sign_block(table: pa.Table, classes: pa.Table, size: int, percent: int) ->
             "n_shingles": pa.array(np.diff(shingles.bounds)),
             "set_key": pa.array(shingles.keys.view(np.int64)),
             "n_shared": pa.array(n_shared, pa.int64()),
+            "common": pa.array(common, pa.float64()),
             "rarest": pa.array(rarest, pa.list_(pa.int64())),
             "shingles": pa.array(sets, pa.list_(pa.int64())),
         }
@@ -174,7 +177,7 @@ def _open(a: str, b: str, percent: int) -> Column:
     return sizes & ((100 + percent) * F.least(f"{a}shared", f"{b}shared") >= needed)
 
 
-def _bits(shingles: Column) -> list[Column]:
+def _bits(shingles: Column, name: str) -> list[Column]:
     """Four 64-bit maps with a bit set for each n-gram; n-grams may share one."""
 
     def mark(k: int) -> Column:
@@ -184,7 +187,7 @@ def _bits(shingles: Column) -> list[Column]:
             own, F.lit(0).cast("long"), lambda a, h: a.bitwiseOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int")))
         )
 
-    return [mark(k).alias(f"lacks{k}") for k in range(4)]
+    return [mark(k).alias(f"{name}{k}") for k in range(4)]
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, *more: Column) -> DataFrame:
@@ -200,17 +203,21 @@ def _pairs_left(placed: DataFrame, measured: DataFrame, percent: int) -> DataFra
     """Pairs within a region that its pivot doesn't settle."""
     radius = 1 - percent / 100
     linked = F.col("i") * 100 >= F.col("u") * percent
-    # What a member shares with others outside the pivot: the most that two could have in common there.
-    outside = (F.col("a_shared") - F.col("i")).alias("outside")
-    lacks = [f"lacks{k}" for k in range(4)]
+    # A member's n-grams that the pivot lacks, and how many of these occur in other sets.
+    beyond = [(F.col("a_n") - F.col("i")).alias("beyond"), (F.col("a_shared") - F.col("i")).alias("outside")]
+    lacks, adds = [f"lacks{k}" for k in range(4)], [f"adds{k}" for k in range(4)]
     known = placed.join(measured, ["a", "b"]).select(
-        "region", "a", "a_n", "a_shared", "b_n", (1 - F.col("i") / F.col("u")).alias("away"), linked.alias("linked"), outside, *lacks
+        "region", "a", "a_n", "a_shared", "b_n", (1 - F.col("i") / F.col("u")).alias("away"), linked.alias("linked"), *beyond, *lacks, *adds
     )
     known = keep(known, "known")
     x = known.where("NOT linked").select("region", *[F.col(c).alias(f"x_{c}") for c in known.columns if c not in ("region", "b_n")])
     # Of the pivot's n-grams, both can hold at most those that neither lacks.
     lacking = sum((F.bit_count(F.col(c).bitwiseOR(F.col(f"x_{c}"))) for c in lacks), F.lit(0))
-    most = F.col("b_n") - lacking + F.least("outside", "x_outside")
+    inside = F.col("b_n") - lacking
+    # Of those it lacks, at most the ones that aren't marked for one member alone.
+    alone = sum((F.bit_count(F.col(c).bitwiseAND(F.bitwise_not(f"x_{c}"))) for c in adds), F.lit(0))
+    x_alone = sum((F.bit_count(F.col(f"x_{c}").bitwiseAND(F.bitwise_not(c))) for c in adds), F.lit(0))
+    most = inside + F.least("outside", "x_outside", F.col("beyond") - alone, F.col("x_beyond") - x_alone)
     once = F.col("linked") | (F.col("x_a") < F.col("a"))
     window = F.abs(F.col("x_away") - F.col("away")) <= radius + 1e-9
     reachable = (100 + percent) * most >= percent * (F.col("a_n") + F.col("x_a_n"))
@@ -221,18 +228,18 @@ def _pairs_left(placed: DataFrame, measured: DataFrame, percent: int) -> DataFra
 def links(signed: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all sets reachable over similar ones."""
     candidates = signed.where("shingles IS NOT NULL").dropDuplicates(["set_key"])
-    sets = keep(candidates.select("set_key", "n_shingles", "n_shared", "rarest", "shingles"), "sets")
-    members = sets.select(
-        F.explode("rarest").alias("region"), F.col("set_key").alias("a"), F.col("n_shingles").alias("a_n"),
-        F.col("n_shared").alias("a_shared"),
-    )
-    typical = F.struct((F.col("a_shared") / F.col("a_n")).alias("share"), "a_n", "a")
+    sets = keep(candidates.select("set_key", "n_shingles", "n_shared", "common", "rarest", "shingles"), "sets")
+    members = sets.select(F.explode("rarest").alias("region"), "set_key", "n_shingles", "n_shared", "common")
+    members = members.toDF("region", "a", "a_n", "a_shared", "common")
+    # In a large family even changed n-grams recur, so what counts is how frequent a set's n-grams are.
+    typical = F.struct("common", "a_n", "a")
     pivots = members.groupBy("region").agg(F.max(typical).alias("p"), F.count("*").alias("members")).where("members > 1")
     pivots = keep(pivots.select("region", F.col("p.a").alias("b"), F.col("p.a_n").alias("b_n")), "pivots")
-    placed = keep(members.join(pivots, "region"), "placed")
+    placed = keep(members.drop("common").join(pivots, "region"), "placed")
 
     asked = keep(placed.where("a != b").select("a", "b").distinct(), "pairs")
-    measured = keep(_compare(asked, sets, *_bits(F.array_except("of_b", "of_a"))), "measured")
+    marks = [*_bits(F.array_except("of_b", "of_a"), "lacks"), *_bits(F.array_except("of_a", "of_b"), "adds")]
+    measured = keep(_compare(asked, sets, *marks), "measured")
     rest = keep(_pairs_left(placed.where("a != b"), measured, percent), "pairs")
     similar = F.col("i") * 100 >= F.col("u") * percent
     return measured.select("a", "b", "i", "u").union(_compare(rest, sets)).where(similar).select("a", "b")

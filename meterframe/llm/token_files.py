@@ -105,7 +105,7 @@ def _shard(part: int, shard: int, before: int, doc_ids: list[int | None], ids: l
         "first_doc": int(named[0]) if len(named) else None, "last_doc": int(named[-1]) if len(named) else None,
         "doc_ids": EliasFano.of(named).row(), "ends": EliasFano.of(ends).row(),
         "ids": np.concatenate(ids).astype("<u4" if wide else "<u2").tobytes(),
-    }
+    }
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:

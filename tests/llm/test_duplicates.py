@@ -2,6 +2,7 @@
 
 import random
 
+from meterframe.llm import near_duplicates
 from meterframe.llm.components import roots
 from meterframe.llm.near_duplicates import find_groups, keep_one
 from meterframe.llm.passages import remove_repeats
@@ -58,6 +59,22 @@ def test_groups_match_brute_force(spark):
     assert sorted((tuple(r) for r in found.collect()), key=str) == expected_groups(rows)
 
 
+def test_borderline_copies_leave_few_pairs(spark, monkeypatch):
+    # Most copies are just too far from their source, and since replacements recur, no n-gram is rare.
+    rows = [(i, t, None, None) for i, t in enumerate(family(4, 300, length=200, edits=20))]
+    compared = []
+
+    def count(pairs, *others):
+        compared.append(pairs.count())
+        return compare(pairs, *others)
+
+    compare = near_duplicates._compare
+    monkeypatch.setattr(near_duplicates, "_compare", count)
+    found = find_groups(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "n_shingles", "component_id")
+    assert sorted((tuple(r) for r in found.collect()), key=str) == expected_groups(rows)
+    assert sum(compared) < 300 * 300 / 2 / 10
+
+
 def test_one_of_each_group_stays(spark):
     rows = corpus()
     kept = keep_one(spark.createDataFrame(rows, SCHEMA))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from meterframe.functions.parsing import parse_measure
 from meterframe.operators import cleaning, quality, rollups, summary
 from meterframe.plans import fleet, reports
 from tests.conftest import assert_frames_match, sf_dir
@@ -92,3 +93,8 @@ def test_trend_features_read_the_input_once(spark):
     from meterframe.plans import trend
 
     assert plan_of(trend.daily_features(spark, sf_dir("sf0.001"))).count("FileScan parquet") == 1
+
+
+def test_a_number_is_cast_once(spark):
+    cells = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "raw_readings.parquet"))
+    assert plan_of(cells.select(parse_measure("voltage"))).count("try_cast") == 1

@@ -69,11 +69,12 @@ def tariff_cost(hourly: DataFrame, meters: DataFrame, prices: DataFrame) -> Data
 def hourly_minutes(clean: DataFrame) -> DataFrame:
     """Per meter, date and hour: the summed power of its minutes and how many have one.
 
-    Copies of a reading and others in the same clock minute are averaged, so they don't add up.
+    Copies of a reading and others in the same clock minute are averaged, so they don't add up. The
+    readings of a day are gathered first: few of them share a minute, so both groupings follow one shuffle.
     """
-    minutes = timed(clean).groupBy(
-        "meter_id", day_bucket("datetime").alias("date"), hour_of_day("datetime").alias("hour"), F.minute("datetime").alias("minute")
-    )
+    clock = {"date": day_bucket("datetime"), "hour": hour_of_day("datetime"), "minute": F.minute("datetime")}
+    placed = timed(clean).select("meter_id", *[c.alias(name) for name, c in clock.items()], POWER)
+    minutes = placed.repartition("meter_id", "date").groupBy("meter_id", *clock)
     known = minutes.agg(F.avg(POWER).alias("kw")).groupBy("meter_id", "date", "hour")
     return known.agg(F.sum("kw").alias("kw"), F.count("kw").alias("n"))
 

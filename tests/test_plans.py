@@ -5,7 +5,7 @@ import os
 import pytest
 
 from meterframe.functions.parsing import parse_measure
-from meterframe.operators import cleaning, quality, rollups, summary
+from meterframe.operators import cleaning, quality, rollups, summary, usage
 from meterframe.plans import fleet, reports
 from tests.conftest import assert_frames_match, sf_dir
 
@@ -98,3 +98,7 @@ def test_trend_features_read_the_input_once(spark):
 def test_a_number_is_cast_once(spark):
     cells = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "raw_readings.parquet"))
     assert plan_of(cells.select(parse_measure("voltage"))).count("try_cast") == 1
+
+
+def test_minutes_and_hours_follow_one_shuffle(spark):
+    assert plan_of(usage.hourly_minutes(direct_clean(spark))).count("Exchange hashpartitioning") == 1

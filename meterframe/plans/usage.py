@@ -8,7 +8,7 @@ from meterframe.operators import profiles, usage
 from meterframe.operators.quality import dedupe_readings
 from meterframe.plans.common import load_clean, load_meters, stored, table_path, with_clean
 from meterframe.schema import ZONES
-from meterframe.sources.clean_table import latest_delivery, write_readings
+from meterframe.sources.clean_table import latest_by_meter, write_readings
 from meterframe.sources.paths import scratch_path
 
 
@@ -26,8 +26,7 @@ def complete_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def appliance_runs(spark: SparkSession, tables_dir: str, min_wh: float = 0.0) -> DataFrame:
     """Periods of uninterrupted use on each sub-metered circuit."""
-    timed = load_clean(spark, tables_dir).where("datetime IS NOT NULL")
-    return usage.appliance_runs(latest_delivery(timed), min_wh)
+    return usage.appliance_runs(latest_by_meter(load_clean(spark, tables_dir)), min_wh)
 
 
 def contracted_power_excess(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from meterframe.functions.parsing import parse_measure
 from meterframe.operators import cleaning, quality, rollups, summary, usage
 from meterframe.plans import fleet, reports
+from meterframe.sources.clean_table import latest_by_meter
 from tests.conftest import assert_frames_match, sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -102,3 +103,8 @@ def test_a_number_is_cast_once(spark):
 
 def test_minutes_and_hours_follow_one_shuffle(spark):
     assert plan_of(usage.hourly_minutes(direct_clean(spark))).count("Exchange hashpartitioning") == 1
+
+
+def test_runs_follow_one_shuffle_by_meter(spark):
+    plan = plan_of(usage.appliance_runs(latest_by_meter(direct_clean(spark))))
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -70,12 +70,13 @@ def dedupe_readings(clean: DataFrame) -> DataFrame:
     """Keeps one copy of each reading: the earliest received, then smallest batch and collector.
 
     Copies are rows equal in meter, date, clock text and all seven measures (NULL equal to NULL);
-    readings that differ in any measure are all kept. One shuffle and one sort number the copies of
-    each reading; applying it again changes nothing.
+    readings that differ in any measure are all kept. The readings of a day are gathered before they are
+    sorted, so a task sorts no more than its share of days; applying it again changes nothing.
     """
     keys = ["meter_id", "date", "time_text", "datetime", *MEASURES]
     order = Window.partitionBy(*keys).orderBy("received_at", "batch_id", "gateway_id")
-    return clean.withColumn("copy", F.row_number().over(order)).where(F.col("copy") == 1).select(*CLEAN_COLUMNS)
+    gathered = clean.repartition("meter_id", "date")
+    return gathered.withColumn("copy", F.row_number().over(order)).where(F.col("copy") == 1).select(*CLEAN_COLUMNS)
 
 
 def daily_coverage(clean: DataFrame) -> DataFrame:

@@ -108,3 +108,9 @@ def test_minutes_and_hours_follow_one_shuffle(spark):
 def test_runs_follow_one_shuffle_by_meter(spark):
     plan = plan_of(usage.appliance_runs(latest_by_meter(direct_clean(spark))))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_copies_are_sorted_only_after_the_shuffle(spark):
+    once = quality.dedupe_readings(direct_clean(spark))
+    assert plan_of(once).count("Sort [") == 1
+    assert plan_of(usage.hourly_energy(once)).count("Exchange hashpartitioning") == 1

@@ -199,7 +199,9 @@ def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None
         touched = timed.select("yr", "mo").distinct()
         current = scan_partitioned(spark, path).join(F.broadcast(touched), ["yr", "mo"], "left_semi")
         merged_in = current.select(*CLEAN_COLUMNS, "yr", "mo").unionByName(merged_in)
-    merged = with_year_month(latest_delivery(merged_in.select(*CLEAN_COLUMNS)))
+    # Gathered by day before they are sorted, so that a task sorts no more than its share of days.
+    gathered = merged_in.select(*CLEAN_COLUMNS).repartition("meter_id", "date")
+    merged = with_year_month(latest_delivery(gathered, ("meter_id", "date", "datetime")))
     merged.write.mode("overwrite").parquet(staging)
     swap_months(spark, staging, path)
     # An empty staging table marks the swap as done.

@@ -1,23 +1,25 @@
 """The most similar days of other meters, by load curves that may be shifted by an hour or two.
 
 Two curves are compared by time warping: hours are matched in order, each with one at most two hours
-away, so that the differences add up to as little as possible. Comparing all pairs of days would take
-too long, so bounds rule most of them out without losing a neighbour:
+away, so that the differences add up to as little as possible. Load curves of a fleet are so alike that
+bounds rule out few pairs of days, so most are compared, but cheaply:
 
 1. Days are sorted into blocks of similar curves.
 2. Comparing a day with its own block and with a few days of other meters tells how far away its nearest
    days can be at most.
 3. Blocks are compared by their highest and lowest values at each hour. Only pairs of blocks that may hold
-   closer days are searched, and in these only pairs of days whose own bound allows it.
+   closer days are searched, each pair once for the days of both.
+4. Distances in single precision leave the few pairs of days whose exact distance counts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterframe.operators.levels import ranked
@@ -25,11 +27,17 @@ from meterframe.operators.levels import ranked
 HOURS = 24
 # Hours that two matched hours may be apart.
 REACH = 2
-BLOCK_DAYS = 256
+BLOCK_DAYS = 2048
+# Days compared at a time: their distances fit into a processor's cache.
+TILE = (64, 256)
+# Most tasks that compare blocks.
+MAX_TASKS = 10_000
 # Meters whose days give every other day a first idea of how near its neighbours are.
 PILOT_METERS = 128
 PEAK_STEP_KW = 0.5
-ROUNDING = 1e-6
+ROUNDING = 2e-6
+# What single precision may add to or take from a distance, as a share of it and of the day's peak.
+SINGLE = 4e-5
 
 DAY = "meter_id long, date date"
 NEIGHBOURS = f"{DAY}, other_meter_id long, other_date date, distance double"
@@ -51,30 +59,56 @@ def day_curves(hourly: DataFrame) -> DataFrame:
     return days.select("meter_id", "date", curve.alias("curve"))
 
 
-def warped_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Time-warping distance of each row of ``a`` to the same row of ``b``."""
-    above = np.full((HOURS + 1, len(a)), np.inf)
-    above[0] = 0.0
+def _warped(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Time-warping distances of curves; hours come first, all other axes are broadcast."""
+    above: dict[int, np.ndarray] = {}
     for i in range(HOURS):
-        row = np.full((HOURS + 1, len(a)), np.inf)
+        row: dict[int, np.ndarray] = {}
         for j in range(max(0, i - REACH), min(HOURS, i + REACH + 1)):
-            row[j + 1] = np.abs(a[:, i] - b[:, j]) + np.minimum(np.minimum(above[j], above[j + 1]), row[j])
+            row[j] = np.abs(a[i] - b[j])
+            before = [x for x in (above.get(j - 1), above.get(j), row.get(j - 1)) if x is not None]
+            if before:
+                row[j] += reduce(np.minimum, before)
         above = row
-    return np.round(above[HOURS], 6)
+    return above[HOURS - 1]
+
+
+def warped_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Time-warping distance of each row of ``a`` to the same row of ``b``."""
+    return np.round(_warped(a.T, b.T), 6)
 
 
-def lower_bounds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For all rows of ``a`` and ``b``, what their distance is at least: how far ``a`` leaves the reach of ``b``."""
-    padded = np.pad(b, ((0, 0), (REACH, REACH)), mode="edge")
-    near = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1, axis=1)
-    low, high = near.min(axis=2), near.max(axis=2)
-    total = np.zeros((len(a), len(b)))
+def lower_bounds(a: np.ndarray, low: np.ndarray, high: np.ndarray | None = None) -> np.ndarray:
+    """What the distance of each row of ``a`` to any curve between a row of ``low`` and one of ``high`` is at least.
+
+    Without ``high``, to the curves ``low`` themselves: how far ``a`` leaves their reach.
+    """
+    sides = (np.pad(x, ((0, 0), (REACH, REACH)), mode="edge") for x in (low, low if high is None else high))
+    low, high = (np.lib.stride_tricks.sliding_window_view(x, 2 * REACH + 1, axis=1) for x in sides)
+    low, high = low.min(axis=2), high.max(axis=2)
+    total = np.zeros((len(a), len(low)))
     for h in range(HOURS):
         own = a[:, h, None]
         total += np.maximum(np.maximum(own - high[None, :, h], low[None, :, h] - own), 0.0)
     return total
 
 
+def quick_distances(a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Distances of all rows of ``a`` and ``b`` in single precision.
+
+    Rows of ``a`` that are surely farther than their limit from all rows of a part of ``b`` get infinity there.
+    """
+    found = np.full((len(a), len(b)), np.inf, np.float32)
+    some, others = TILE
+    for start in range(0, len(b), others):
+        part = b[start : start + others]
+        near = np.flatnonzero(lower_bounds(a, part.min(axis=0)[None], part.max(axis=0)[None])[:, 0] <= limits)
+        right = np.ascontiguousarray(part.T, np.float32)[:, None, :]
+        for rows in (near[i : i + some] for i in range(0, len(near), some)):
+            found[rows, start : start + others] = _warped(np.ascontiguousarray(a[rows].T, np.float32)[:, :, None], right)
+    return found
+
+
 @dataclass
 class Days:
     """Days as arrays: meter, date (days since 1970) and curve."""
@@ -90,11 +124,19 @@ class Days:
         return cls(meter, date, flat.reshape(-1, HOURS))
 
 
-def nearest(days: Days, others: Days, limits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``k`` nearest days of other meters within each day's limit: positions of both, and distances."""
-    possible = (lower_bounds(days.curves, others.curves) <= limits[:, None] + ROUNDING) & (days.meters[:, None] != others.meters)
-    day, other = np.nonzero(possible)
-    distance = warped_distance(days.curves[day], others.curves[other])
+def close_pairs(days: Days, others: Days, limits: np.ndarray, other_limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of days of different meters that are within the limit of one of them: positions of both, and distances."""
+    quick = quick_distances(days.curves, others.curves, np.maximum(limits, other_limits.max()))
+    far = (quick > limits.astype(np.float32)[:, None]) & (quick > other_limits.astype(np.float32))
+    day, other = np.nonzero(~far & (days.meters[:, None] != others.meters))
+    distance, size = np.empty(len(day)), TILE[0] * TILE[1]
+    for part in (slice(i, i + size) for i in range(0, len(day), size)):
+        distance[part] = warped_distance(days.curves[day[part]], others.curves[other[part]])
+    return day, other, distance
+
+
+def nearest(day: np.ndarray, other: np.ndarray, distance: np.ndarray, others: Days, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of pairs of days, the ``k`` with the smallest distance for each ``day``."""
     order = np.lexsort((others.dates[other], others.meters[other], distance, day))
     day, other, distance = day[order], other[order], distance[order]
     first = np.arange(len(day)) - np.searchsorted(day, day) < k
@@ -102,12 +144,15 @@ def nearest(days: Days, others: Days, limits: np.ndarray, k: int) -> tuple[np.nd
 
 
 def _limits(days: Days, pilot: Days, k: int) -> np.ndarray:
-    """How far the ``k``-th nearest day can be at most; infinite if there may be fewer."""
+    """How far the ``k``-th nearest day can be at most, even in single precision; infinite if there may be fewer."""
     limits = np.full(len(days.meters), np.inf)
+    peaks = np.abs(days.curves).max(axis=1)
     for others in (pilot, days):
-        day, _, distance = nearest(days, others, limits, k)
-        last = np.flatnonzero(np.bincount(day, minlength=len(limits)) == k)
-        limits[last] = np.minimum(limits[last], distance[np.searchsorted(day, last, side="right") - 1])
+        if len(others.meters) >= k:
+            quick = quick_distances(days.curves, others.curves, limits)
+            quick[days.meters[:, None] == others.meters] = np.inf
+            last = np.partition(quick, k - 1, axis=1)[:, k - 1].astype(float)
+            limits = np.minimum(limits, last + SINGLE * (last + peaks) + ROUNDING)
     return limits
 
 
@@ -126,7 +171,7 @@ def _blocks(curves: DataFrame) -> DataFrame:
     # A small share of the hash tells days of equal digits apart, so that blocks stay small.
     order = place + F.pmod(F.xxhash64("meter_id", "date"), F.lit(1 << 20)) / (1 << 20)
     placed = ranked(curves.select("*", F.lit(0).alias("all"), order.alias("order")), ["all"], "order")
-    return placed.select("meter_id", "date", "curve", F.floor((F.col("place") - 1) / BLOCK_DAYS).alias("block"))
+    return placed.select("meter_id", "date", "curve", "place", F.floor((F.col("place") - 1) / BLOCK_DAYS).alias("block"))
 
 
 def _pilot(curves: DataFrame, k: int) -> Days:
@@ -149,7 +194,7 @@ def blocks(curves: DataFrame, k: int) -> DataFrame:
         one = one.append(pa.field(name, pa.list_(pa.float64())))
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by("place").combine_chunks()
         days = Days.of(*(table[c].combine_chunks() for c in ("meter_id", "date", "curve")))
         limits = _limits(days, pilot, k)
         row = {"block": table["block"][0].as_py(), "n": len(limits), "meters": days.meters, "dates": table["date"].to_pylist()}
@@ -157,7 +202,9 @@ def blocks(curves: DataFrame, k: int) -> DataFrame:
         return pa.Table.from_pylist([row], one)
 
     shape = "block long, n long, meters array<long>, dates array<date>, curves array<double>, limits array<double>, low array<double>, high array<double>"
-    return _blocks(curves).groupBy("block").applyInArrow(pack, shape)
+    # Few bytes take long to compare: each block has its own task, however small.
+    n_blocks = -(-curves.count() // BLOCK_DAYS)
+    return _blocks(curves).repartition(max(n_blocks, 1), "block").groupBy("block").applyInArrow(pack, shape)
 
 
 def _around(values: Column, best) -> Column:
@@ -199,23 +246,38 @@ def similar_days(packed: DataFrame, pairs: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` nearest days of other meters for every day, with distance and rank.
 
     ``packed`` comes from ``blocks``, ``pairs`` from ``block_pairs``; both are stored by the caller. Equal
-    distances are ordered by meter, then date. A task compares two blocks at a time.
+    distances are ordered by meter, then date. A task compares two blocks at a time, for the days of both.
     """
-    columns = ("meters", "dates", "curves")
-    a = packed.select(F.col("block").alias("a"), "limits", *[F.col(c).alias(f"a_{c}") for c in columns])
-    b = packed.select(F.col("block").alias("b"), *[F.col(c).alias(f"b_{c}") for c in columns])
-
-    def search(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        days, others = (Days.of(*(table[f"{side}_{c}"].combine_chunks().flatten() for c in ("meters", "dates")), table[f"{side}_curves"].combine_chunks()) for side in "ab")
-        day, other, distance = nearest(days, others, np.asarray(table["limits"].combine_chunks().flatten()), k)
+    either = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    n_tasks = max(1, min(pairs.count(), MAX_TASKS))
+    columns = ("meters", "dates", "curves", "limits")
+
+    def side(name: str) -> GroupedData:
+        joined = either.join(packed.select(F.col("block").alias(name), *columns), name)
+        # Aliases keep the columns of both sides apart.
+        own = joined.select(*[F.col(c).alias(c) for c in ("a", "b", *columns)])
+        return own.repartition(n_tasks, "a", "b").groupBy("a", "b")
+
+    def unpacked(table: pa.Table) -> tuple[Days, np.ndarray]:
+        meters, dates, curves, limits = (table[c].combine_chunks() for c in columns)
+        return Days.of(meters.flatten(), dates.flatten(), curves), np.asarray(limits.flatten())
+
+    def rows(days: Days, others: Days, day: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.Table:
+        day, other, distance = nearest(day, other, distance, others, k)
         dates = [pa.array(x.astype(np.int32)).cast(pa.date32()) for x in (days.dates[day], others.dates[other])]
         return pa.table(
             [pa.array(days.meters[day]), dates[0], pa.array(others.meters[other]), dates[1], pa.array(distance)],
             names=["meter_id", "date", "other_meter_id", "other_date", "distance"],
         )
 
-    found = pairs.join(a, "a").join(b, "b").groupBy("a", "b").applyInArrow(search, NEIGHBOURS)
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        same = left["a"][0] == left["b"][0]
+        (days, limits), (others, other_limits) = unpacked(left), unpacked(right)
+        day, other, distance = close_pairs(days, others, limits, other_limits)
+        found = rows(days, others, day, other, distance)
+        return found if same else pa.concat_tables([found, rows(others, days, other, day, distance)])
+
+    found = side("a").cogroup(side("b")).applyInArrow(search, NEIGHBOURS)
     order = Window.partitionBy("meter_id", "date").orderBy("distance", "other_meter_id", "other_date")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select("meter_id", "date", "rank", "other_meter_id", "other_date", "distance")
@@ -223,5 +285,5 @@ def similar_days(packed: DataFrame, pairs: DataFrame, k: int = 3) -> DataFrame:
 
 def searched_share(packed: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row: pairs of days in all, and in the pairs of blocks that had to be searched."""
-    total = F.lit(packed.agg(F.sum("n")).first()[0] or 0)
+    total = F.lit(packed.agg(F.sum("n")).first()[0] or 0).cast("long")
     return pairs.agg((total * total).alias("n_pairs"), F.coalesce(F.sum("n_pairs"), F.lit(0)).alias("n_searched"))

@@ -72,3 +72,9 @@ def test_hours_without_readings_take_the_usual_power(spark, workdir):
     assert got == expected
     assert spark.read.parquet(report).first().n_pairs == 16
     assert similar_days_job(clean.limit(0), report).count() == 0
+
+
+def test_share_of_pairs_of_a_large_fleet(spark):
+    packed = spark.createDataFrame([(0, 60_000), (1, 40_000)], "block long, n long")
+    pairs = spark.createDataFrame([(0, 1, 2_400_000_000)], "a long, b long, n_pairs long")
+    assert tuple(similar.searched_share(packed, pairs).first()) == (10_000_000_000, 2_400_000_000)

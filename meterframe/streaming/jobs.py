@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterframe.functions.parsing import parse_date
 from meterframe.operators import cleaning, rollups, summary
-from meterframe.operators.quality import late_readings
+from meterframe.operators.quality import dedupe_readings, late_readings
 from meterframe.schema import CLEAN_COLUMNS, MEASURES
-from meterframe.streaming.sinks import upsert_writer
+from meterframe.streaming.sinks import LEAST, upsert_writer
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 DEDUPE_KEYS = ("meter_id", "date", "time_text", "datetime", *MEASURES)
@@ -102,22 +102,18 @@ def start_late_readings(
     return _writer(flagged, checkpoint, trigger, "append").format("parquet").start(alert_path)
 
 
-def dedupe_state(clean: DataFrame) -> DataFrame:
-    """Per reading (equal meter, date, clock text and measures): the earliest-received copy so far."""
-    first = F.min(F.struct("received_at", "batch_id", "gateway_id")).alias("f")
-    return clean.groupBy(*DEDUPE_KEYS).agg(first)
-
-
-def flatten_dedupe(batch: DataFrame) -> DataFrame:
-    """Rows of ``dedupe_state`` back in the clean column layout."""
-    return batch.select(
-        *[F.col(f"f.{c}").alias(c) if c in ("received_at", "batch_id", "gateway_id") else F.col(c) for c in CLEAN_COLUMNS]
-    )
+def earliest_copies(clean: DataFrame) -> DataFrame:
+    """The earliest-received copy of each reading, in the form that an upsert table keeps the least of."""
+    copies = dedupe_readings(clean)
+    return copies.select(*DEDUPE_KEYS, F.struct("received_at", "batch_id", "gateway_id").alias(LEAST))
 
 
 def start_dedupe_readings(raw: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stores each reading once; an earlier-received copy arriving later replaces the stored one."""
-    return _start_upsert(dedupe_state(clean_stream(raw)), DEDUPE_KEYS, result_path, checkpoint, trigger, flatten_dedupe)
+    """Stores each reading once; an earlier-received copy arriving later replaces the stored one.
+
+    The stored table is all the state there is, so memory doesn't grow with the readings seen.
+    """
+    return _start_upsert(clean_stream(raw), DEDUPE_KEYS, result_path, checkpoint, trigger, earliest_copies)
 
 
 def start_daily_energy_watermarked(

@@ -14,6 +14,8 @@ from meterframe.sources.paths import child_names, delete_folder, path_exists
 # the number of micro-batches from one snapshot to the next.
 SNAPSHOTS = "_snapshots"
 SNAPSHOT_EVERY = 50
+# Column of tables that keep the least values of a key (a struct of all of them) instead of the newest.
+LEAST = "least"
 
 
 def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,8 +46,11 @@ def _versions(spark: SparkSession, path: str, before: int | None = None) -> Data
     return stored.unionByName(spark.read.option("basePath", path).parquet(*later)) if later else stored
 
 
-def _latest(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the row of the newest epoch; older ones are dropped before the shuffle."""
+def _current(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the least values or those of the newest epoch; others are dropped before the shuffle."""
+    if LEAST in versions.columns:
+        return versions.groupBy(*keys).agg(F.min(LEAST).alias(LEAST))
+    values = [c for c in versions.columns if c not in (*keys, "epoch")]
     latest = F.max_by(F.struct(*values), F.col("epoch")).alias("v")
     return versions.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -59,7 +64,9 @@ def upsert_writer(
     """``foreachBatch`` function writing each micro-batch's changed rows to ``path/epoch=<id>``.
 
     A replayed micro-batch (after a restart) overwrites its own epoch folder, so the sink is
-    exactly-once; readers keep the newest epoch's row per key (``read_upserted``).
+    exactly-once; readers keep the newest epoch's row per key (``read_upserted``). If the rows hold their
+    values in one struct named ``LEAST``, readers keep the least struct per key instead, so a stream needs
+    no state to know which row wins. A micro-batch has one row per key.
 
     Every ``snapshot_every`` micro-batches the current table is stored as a snapshot. Folders that the
     snapshot before it replaced are then deleted if this writer made them, so a reader has one whole
@@ -83,13 +90,17 @@ def upsert_writer(
 
 
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table of an upsert sink: per key, the row of the newest epoch.
+    """The current table of an upsert sink: per key, the row of the newest epoch or the least one.
 
     Reads the newest snapshot and the micro-batches after it.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no upsert table at {path}")
-    return _latest(_versions(spark, path), keys, values)
+    rows = _versions(spark, path)
+    # A single micro-batch has one row per key already.
+    if [name for name in child_names(spark, path) if not name.startswith(".")] != ["epoch=0"]:
+        rows = _current(rows, keys)
+    return rows.select(*keys, *[F.col(f"{LEAST}.{c}" if LEAST in rows.columns else c).alias(c) for c in values])
 
 
 def compact_upserted(spark: SparkSession, path: str, keys: Sequence[str], epoch: int) -> str:
@@ -98,9 +109,8 @@ def compact_upserted(spark: SparkSession, path: str, keys: Sequence[str], epoch:
     A snapshot repeated after a restart is built from the one before it, never from itself.
     """
     versions = _versions(spark, path, before=epoch)
-    values = [c for c in versions.columns if c not in (*keys, "epoch")]
     folder = f"{path}/{SNAPSHOTS}/epoch={epoch}"
-    _latest(versions, keys, values).write.mode("overwrite").parquet(folder)
+    _current(versions, keys).write.mode("overwrite").parquet(folder)
     return folder
 
 

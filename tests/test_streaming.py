@@ -124,6 +124,22 @@ def test_dedupe_stream_keeps_earliest_copy(spark, landing, workdir):
     assert_frames_match(_pdf(got, CLEAN_COLUMNS), _pdf(want, CLEAN_COLUMNS))
 
 
+def test_dedupe_stream_keeps_no_reading_in_a_state_store(spark, landing, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "upsert_writer", partial(upsert_writer, snapshot_every=2))
+    out, ckpt = os.path.join(workdir, "t"), os.path.join(workdir, "c")
+    queries = []
+
+    def start(s):
+        queries.append(jobs.start_dedupe_readings(s, out, ckpt, ONCE))
+        return queries[-1]
+
+    raw = _run_in_two_halves(spark, landing, start)
+    assert not any(p.stateOperators for q in queries for p in q.recentProgress)
+    got = read_upserted(spark, out, list(jobs.DEDUPE_KEYS), ["received_at", "batch_id", "gateway_id"])
+    want = quality.dedupe_readings(cleaning.clean_readings(raw))
+    assert_frames_match(_pdf(got, CLEAN_COLUMNS), _pdf(want, CLEAN_COLUMNS))
+
+
 def test_late_and_gateway_streams(spark, landing, workdir):
     out, ckpt = os.path.join(workdir, "l"), os.path.join(workdir, "lc")
     raw = _run_in_two_halves(spark, landing, lambda s: jobs.start_late_readings(s, out, ckpt, trigger=ONCE))

@@ -1,11 +1,13 @@
 """Delivered text files: declared-schema reading and layout validation. Files are made up here."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 from urllib.parse import unquote
 
 from meterframe.schema import RAW_COLUMNS
-from meterframe.sources.raw import read_raw_text
+from meterframe.sources.raw import read_household_text, read_raw_text
 from meterframe.sources.validation import load_accepted, quarantine_rejected, validate_raw_files
 
 HEADER = ";".join(RAW_COLUMNS)
@@ -82,3 +84,22 @@ def test_quarantine_keeps_equal_names_apart(spark, workdir):
     quarantine = os.path.join(workdir, "out")
     assert quarantine_rejected(spark, report, os.path.join(workdir, "in"), quarantine) == 2
     assert all(os.path.exists(os.path.join(quarantine, day, "part.csv")) for day in ("monday", "tuesday"))
+
+
+def plan_of_large_inputs(spark, build):
+    """The physical plan when Spark takes no table for small enough to be sent to every task by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        printed = io.StringIO()
+        with contextlib.redirect_stdout(printed):
+            build().explain()
+        return printed.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_household_readings_stay_where_they_are_read(spark, workdir):
+    write(workdir, "a.csv", ["Date;Time;a;b;c;d;e;f;g", "1/1/2021;0:00:00;1;1;1;1;1;1;1"])
+    files = spark.createDataFrame([(os.path.join(workdir, "a.csv"), 7)], "path string, meter_id long")
+    assert "Exchange hashpartitioning" not in plan_of_large_inputs(spark, lambda: read_household_text(spark, workdir, files))
+    assert [r.meter_id for r in read_household_text(spark, workdir, files).collect()] == [7]

@@ -103,3 +103,10 @@ def test_household_readings_stay_where_they_are_read(spark, workdir):
     files = spark.createDataFrame([(os.path.join(workdir, "a.csv"), 7)], "path string, meter_id long")
     assert "Exchange hashpartitioning" not in plan_of_large_inputs(spark, lambda: read_household_text(spark, workdir, files))
     assert [r.meter_id for r in read_household_text(spark, workdir, files).collect()] == [7]
+
+
+def test_validation_neither_sorts_nor_moves_lines(spark, workdir):
+    write(workdir, "a.csv", [HEADER, line(1, "1/1/2021", "0:00:00", "1", "g")])
+    report = spark.createDataFrame([(f"file://{workdir}/a.csv", "ok")], "file_name string, status string")
+    assert "Exchange hashpartitioning" not in plan_of_large_inputs(spark, lambda: load_accepted(spark, workdir, report))
+    assert "SortAggregate" not in plan_of_large_inputs(spark, lambda: validate_raw_files(spark, workdir))

@@ -137,18 +137,20 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("meter_id", "datetime"
     """One row per key: the latest ``received_at``, then the greatest ``batch_id``, then the row
     greatest by its seven measures in column order (NULL lowest). A max aggregate, so it is
     associative and order-free and merges partial results map-side."""
-    rest = [c for c in CLEAN_COLUMNS if c not in ("received_at", "batch_id", *MEASURES, *keys)]
+    rest = [c for c in CLEAN_COLUMNS if c in df.columns and c not in ("received_at", "batch_id", *MEASURES, *keys)]
     order = F.struct("received_at", "batch_id", *MEASURES, *rest)
     best = df.groupBy(*keys).agg(F.max(order).alias("w"))
-    return best.select(*[F.col(k) if k in keys else F.col(f"w.{k}").alias(k) for k in CLEAN_COLUMNS])
+    return best.select(*[F.col(k) if k in keys else F.col(f"w.{k}").alias(k) for k in CLEAN_COLUMNS if k in df.columns])
 
 
 def latest_by_meter(clean: DataFrame) -> DataFrame:
     """The latest delivery of each meter and time, for jobs that then go through each meter's readings in order.
 
-    One shuffle and one sort, both by meter, serve this and the ordered pass.
+    One shuffle and one sort, both by meter, serve this and the ordered pass. Only the columns that decide
+    between deliveries are kept, since a task sorts all readings of its meters.
     """
-    return latest_delivery(clean.where(F.col("datetime").isNotNull()).repartition("meter_id"))
+    timed = clean.where(F.col("datetime").isNotNull()).select("meter_id", "datetime", *MEASURES, "batch_id", "received_at")
+    return latest_delivery(timed.repartition("meter_id"))
 
 
 def erase_meters(spark: SparkSession, path: str, meters: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterframe.functions.calendar import day_bucket, hour_of_day, year_month
+from meterframe.operators.cleaning import gathered
 from meterframe.operators.rollups import POWER, energy_kwh, timed
 from meterframe.schema import ZONES
 
@@ -74,7 +75,7 @@ def hourly_minutes(clean: DataFrame) -> DataFrame:
     """
     clock = {"date": day_bucket("datetime"), "hour": hour_of_day("datetime"), "minute": F.minute("datetime")}
     placed = timed(clean).select("meter_id", *[c.alias(name) for name, c in clock.items()], POWER)
-    minutes = placed.repartition("meter_id", "date").groupBy("meter_id", *clock)
+    minutes = gathered(placed, "meter_id", "date").groupBy("meter_id", *clock)
     known = minutes.agg(F.avg(POWER).alias("kw")).groupBy("meter_id", "date", "hour")
     return known.agg(F.sum("kw").alias("kw"), F.count("kw").alias("n"))
 

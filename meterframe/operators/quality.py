@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterframe.functions.parsing import measure_class, trimmed_length
-from meterframe.operators.cleaning import with_parsed_fields
+from meterframe.operators.cleaning import gathered, with_parsed_fields
 from meterframe.operators.rollups import POWER, timed
 from meterframe.schema import CLEAN_COLUMNS, MEASURES
 
@@ -75,8 +75,7 @@ def dedupe_readings(clean: DataFrame) -> DataFrame:
     """
     keys = ["meter_id", "date", "time_text", "datetime", *MEASURES]
     order = Window.partitionBy(*keys).orderBy("received_at", "batch_id", "gateway_id")
-    gathered = clean.repartition("meter_id", "date")
-    return gathered.withColumn("copy", F.row_number().over(order)).where(F.col("copy") == 1).select(*CLEAN_COLUMNS)
+    return gathered(clean, "meter_id", "date").withColumn("copy", F.row_number().over(order)).where(F.col("copy") == 1).select(*CLEAN_COLUMNS)
 
 
 def daily_coverage(clean: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterframe.operators.cleaning import clean_readings
+from meterframe.operators.cleaning import clean_readings, gathered
 from meterframe.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MEASURES
 from meterframe.sources.paths import child_names, move_folder, path_exists
 
@@ -150,7 +150,7 @@ def latest_by_meter(clean: DataFrame) -> DataFrame:
     between deliveries are kept, since a task sorts all readings of its meters.
     """
     timed = clean.where(F.col("datetime").isNotNull()).select("meter_id", "datetime", *MEASURES, "batch_id", "received_at")
-    return latest_delivery(timed.repartition("meter_id"))
+    return latest_delivery(gathered(timed, "meter_id"))
 
 
 def erase_meters(spark: SparkSession, path: str, meters: DataFrame) -> None:
@@ -198,8 +198,8 @@ def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None
         current = scan_partitioned(spark, path).join(F.broadcast(touched), ["yr", "mo"], "left_semi")
         merged_in = current.select(*CLEAN_COLUMNS, "yr", "mo").unionByName(merged_in)
     # Gathered by day before they are sorted, so that a task sorts no more than its share of days.
-    gathered = merged_in.select(*CLEAN_COLUMNS).repartition("meter_id", "date")
-    merged = with_year_month(latest_delivery(gathered, ("meter_id", "date", "datetime")))
+    days = gathered(merged_in.select(*CLEAN_COLUMNS), "meter_id", "date")
+    merged = with_year_month(latest_delivery(days, ("meter_id", "date", "datetime")))
     merged.write.mode("overwrite").parquet(staging)
     swap_months(spark, staging, path)
     # An empty staging table marks the swap as done.

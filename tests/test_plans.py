@@ -116,7 +116,7 @@ def test_copies_are_sorted_only_after_the_shuffle(spark):
     assert plan_of(usage.hourly_energy(once)).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("gather", [usage.hourly_minutes, quality.dedupe_readings])
+@pytest.mark.parametrize("gather", [usage.hourly_minutes, quality.dedupe_readings, latest_by_meter])
 def test_readings_stay_spread_over_all_partitions(spark, gather):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert gather(direct_clean(spark)).rdd.getNumPartitions() == n > 1

@@ -58,6 +58,10 @@ MEASURES = [
     ("Infinity", None, "junk"),
     ("1e999", None, "junk"),
     ("1.5d", None, "junk"),
+    ("0x1p3", None, "junk"),
+    ("\x011.5", None, "junk"),
+    ("1.5\n", 1.5, "valid"),
+    ("1.5\u2028", None, "junk"),
     ("NaN", None, "nan"),
     (" nan ", None, "nan"),
     ("NAN", None, "nan"),

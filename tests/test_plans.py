@@ -120,3 +120,10 @@ def test_copies_are_sorted_only_after_the_shuffle(spark):
 def test_readings_stay_spread_over_all_partitions(spark, gather):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert gather(direct_clean(spark)).rdd.getNumPartitions() == n > 1
+
+
+def test_cleaning_compiles_to_a_method_that_the_jvm_optimises(spark):
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(direct_clean(spark)._jdf.queryExecution().executedPlan())
+    # HotSpot only interprets methods of more than 8000 bytes.
+    assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))

upsert_clean_readings: write a new table once

Symptom: The first merge wrote all merged readings to a staging table, read them again and wrote them a second time, by month.
Evidence: On 8.2 million raw rows the query read 23,993,652 rows in three scans (raw rows, staging table, result); 7,906,946 of them came from the staging table.
Fix: Without an older table there is nothing to replace, so the staging table is stored by month and then renamed to become the table. Merges into an existing table work as before, and a stopped first merge is still finished by the next run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 1481 s, shuffle 6.41 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.40 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 9277 -> 7592 s, shuffle 38.42 -> 38.42 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 14.54 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1841 -> 1673 s, shuffle 6.41 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.40 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -186,28 +186,39 @@ def upsert_readings(spark: SparkSession, incoming: DataFrame, path: str) -> None
     merged with ``latest_delivery`` and swapped in. The merged rows first go to a staging table beside
     the table, ``<path>.staging``. A run that stops during the swap may leave a month missing; the next
     run finds the complete staging table and swaps it in again before it merges anything. Rerunning
-    with the same input, or merging pieces in any order, gives the same table.
+    with the same input, or merging pieces in any order, gives the same table. A new table is written only
+    once, since its staging table becomes the table.
     """
     staging = f"{path.rstrip('/')}.staging"
     if path_exists(spark, f"{staging}/_SUCCESS"):
         swap_months(spark, staging, path)
     timed = with_year_month(incoming.where(F.col("datetime").isNotNull()))
     merged_in = timed.select(*CLEAN_COLUMNS, "yr", "mo")
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         touched = timed.select("yr", "mo").distinct()
         current = scan_partitioned(spark, path).join(F.broadcast(touched), ["yr", "mo"], "left_semi")
         merged_in = current.select(*CLEAN_COLUMNS, "yr", "mo").unionByName(merged_in)
     # Gathered by day before they are sorted, so that a task sorts no more than its share of days.
     days = gathered(merged_in.select(*CLEAN_COLUMNS), "meter_id", "date")
-    merged = with_year_month(latest_delivery(days, ("meter_id", "date", "datetime")))
-    merged.write.mode("overwrite").parquet(staging)
+    merged = latest_delivery(days, ("meter_id", "date", "datetime"))
+    if exists:
+        write_readings(with_year_month(merged), staging)
+    else:
+        write_partitioned(merged, staging)
     swap_months(spark, staging, path)
     # An empty staging table marks the swap as done.
     spark.createDataFrame([], PARTITIONED_SCHEMA).write.mode("overwrite").parquet(staging)
 
 
 def swap_months(spark: SparkSession, staging: str, path: str) -> None:
-    """Replaces the months of a table that a staging table holds."""
+    """Replaces the months of a table that a staging table holds.
+
+    If there is no table yet, a staging table that is stored by month becomes the table as it is.
+    """
+    if not path_exists(spark, path) and any(name.startswith("yr=") for name in child_names(spark, staging)):
+        move_folder(spark, staging, path)
+        return
     merged = spark.read.schema(PARTITIONED_SCHEMA).parquet(staging)
     (
         by_month(merged)

@@ -149,6 +149,35 @@ def test_upsert_finishes_an_interrupted_swap(spark, workdir, monkeypatch):
     assert clean_table.scan_partitioned(spark, table).count() == n_first
 
 
+def test_a_new_table_is_written_once(spark, workdir, monkeypatch):
+    clean = clean_readings(_raw(spark))
+    table, swap = os.path.join(workdir, "new"), clean_table.swap_months
+
+    def stop(session, staging, path):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(clean_table, "swap_months", stop)
+    with pytest.raises(RuntimeError):
+        clean_table.upsert_readings(spark, clean, table)
+    written = [os.path.relpath(p, f"{table}.staging") for p in _files(f"{table}.staging")]
+    monkeypatch.setattr(clean_table, "swap_months", swap)
+    # The next run puts the finished months in place without writing them again.
+    clean_table.upsert_readings(spark, clean.limit(0), table)
+    assert [os.path.relpath(p, table) for p in _files(table)] == written
+    assert clean_table.scan_partitioned(spark, table).count() == clean.where("datetime IS NOT NULL").select("meter_id", "datetime").distinct().count()
+
+
+def test_an_empty_merge_makes_an_empty_table(spark, workdir):
+    clean = clean_readings(_raw(spark))
+    table = os.path.join(workdir, "none")
+    for _ in range(2):
+        clean_table.upsert_readings(spark, clean.limit(0), table)
+        assert clean_table.scan_partitioned(spark, table).isEmpty()
+    clean_table.upsert_readings(spark, clean.where("meter_id % 2 = 0"), table)
+    clean_table.upsert_readings(spark, clean, table)
+    assert clean_table.scan_partitioned(spark, table).count() == clean.where("datetime IS NOT NULL").select("meter_id", "datetime").distinct().count()
+
+
 def test_file_count_follows_data_not_tasks(spark, workdir):
     clean = clean_readings(_raw(spark))
     clean_table.write_partitioned(clean.repartition(8), os.path.join(workdir, "months"))

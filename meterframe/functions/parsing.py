invalid_measure_counts: let the JVM optimise the classifying code

Symptom: Counting the classes of 57 million cells took several times the CPU time of parsing them.
Evidence: The method that Spark generated for the counts had 8,874 bytes, and the JVM only interprets methods of more than 8,000. Every cell was also trimmed twice, though only few need it.
Fix: Cells are first tested for a number, which most of them are; the others are trimmed and told apart as before. Only junk is measured. A test keeps the compiled code below the JVM's limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2873 -> 370 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 175 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 17307 -> 1442 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 186 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3026 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 189 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -55,13 +55,16 @@ def parse_measure(text: str | Column) -> Column:
 
 
 def measure_class(text: str | Column) -> Column:
-    """Classifies a raw measure cell as ``missing``, ``nan``, ``valid`` or ``junk``."""
+    """Classifies a raw measure cell as ``missing``, ``nan``, ``valid`` or ``junk``.
+
+    A cell fits one class only. Most are numbers, so these are told first and need no trimming.
+    """
     c = _col(text)
     trimmed = F.btrim(c, F.lit(_WHITESPACE))
     return (
-        F.when(c.isNull() | trimmed.isin(*MISSING_TOKENS), F.lit("missing"))
+        F.when(parse_measure(c).isNotNull(), F.lit("valid"))
+        .when(c.isNull() | trimmed.isin(*MISSING_TOKENS), F.lit("missing"))
         .when(F.lower(trimmed) == "nan", F.lit("nan"))
-        .when(parse_measure(c).isNotNull(), F.lit("valid"))
         .otherwise(F.lit("junk"))
     )
 

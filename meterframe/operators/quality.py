@@ -119,11 +119,9 @@ def invalid_measure_counts(raw: DataFrame) -> DataFrame:
     """Per measure column: valid numbers, missing markers, NaN and junk, and the longest junk text.
 
     Each cell is classified once in a projection; one aggregation then counts all seven columns'
-    classes, and its single result row is unpacked into one row per measure.
+    classes and measures only junk, and its single result row is unpacked into one row per measure.
     """
-    classes = raw.select(
-        *[measure_class(m).alias(f"{m}__c") for m in MEASURES], *[trimmed_length(m).alias(f"{m}__len") for m in MEASURES]
-    )
+    classes = raw.select(*MEASURES, *[measure_class(m).alias(f"{m}__c") for m in MEASURES])
     aggs = []
     for m in MEASURES:
         cls = F.col(f"{m}__c")
@@ -132,7 +130,7 @@ def invalid_measure_counts(raw: DataFrame) -> DataFrame:
             F.count_if(cls == "missing").alias(f"{m}__missing"),
             F.count_if(cls == "nan").alias(f"{m}__nan"),
             F.count_if(cls == "junk").alias(f"{m}__junk"),
-            F.max(F.when(cls == "junk", F.col(f"{m}__len"))).alias(f"{m}__maxlen"),
+            F.max(F.when(cls == "junk", trimmed_length(m))).alias(f"{m}__maxlen"),
         ]
     wide = classes.agg(*aggs)
     rows = F.array(

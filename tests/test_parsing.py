@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterframe.functions.parsing import measure_class, parse_date, parse_datetime, parse_measure, undated_reason
+from meterframe.operators.quality import invalid_measure_counts
+from tests.fixtures import raw_frame, raw_row
 
 DATES = [
     ("5/4/2023", dt.date(2023, 4, 5)),
@@ -92,6 +94,17 @@ def test_measure(spark, text, value, cls):
     assert row.v == value and row.c == cls
 
 
+def test_counts_of_odd_cells(spark):
+    cells = ["1.5", "1.5", None, "", " ? ", " NaN\t", "1,5", "  1,5 kW ", "1e999", "\u00a0"]
+    raw = raw_frame(spark, [raw_row("?", None, cell, "x" if cell is None else "2") for cell in cells])
+    counts = {r.metric: tuple(r)[1:] for r in invalid_measure_counts(raw).collect()}
+    # Valid, missing, NaN, junk, longest junk.
+    assert counts["global_active_power"] == (2, 3, 1, 4, 6)
+    assert counts["global_reactive_power"] == (9, 0, 0, 1, 1)
+    assert counts["voltage"] == (0, 10, 0, 0, None)
+    assert {tuple(r)[1:] for r in invalid_measure_counts(raw.limit(0)).collect()} == {(0, 0, 0, 0, None)}
+
+
 def test_undated_reason(spark):
     df = spark.createDataFrame([("?",), (" ",), (None,), ("31/2/2023",), ("2023-04-05",), ("1/1/2020",)], "t string")
     assert [r.r for r in df.select(undated_reason("t").alias("r")).collect()] == [

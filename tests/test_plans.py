@@ -127,3 +127,17 @@ def test_cleaning_compiles_to_a_method_that_the_jvm_optimises(spark):
     stages = debug.codegenStringSeq(direct_clean(spark)._jdf.queryExecution().executedPlan())
     # HotSpot only interprets methods of more than 8000 bytes.
     assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
+
+
+def test_classifying_cells_compiles_to_a_method_that_the_jvm_optimises(spark):
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    raw = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "raw_readings.parquet"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive execution shows no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = debug.codegenStringSeq(quality.invalid_measure_counts(raw)._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000

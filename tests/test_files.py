@@ -105,6 +105,25 @@ def test_household_readings_stay_where_they_are_read(spark, workdir):
     assert [r.meter_id for r in read_household_text(spark, workdir, files).collect()] == [7]
 
 
+def test_household_files_with_odd_names(spark, workdir):
+    names = ["plain.csv", "a b.csv", "a+b.csv", "100%.csv", "a%20b.csv", "año=1/ä ö.csv"]
+    for k, name in enumerate([*names, "unnamed.csv"]):
+        path = os.path.join(workdir, "in", name)
+        write(os.path.dirname(path), os.path.basename(path), ["Date;Time;a;b;c;d;e;f;g", f"1/1/2021;0:00:00;{k};?;;1;1;1;1"])
+    given = [(os.path.join(workdir, "in", name), k) for k, name in enumerate(names)]
+    # The last file has two meters; a NULL path and an unknown one name no file.
+    files = spark.createDataFrame([*given, (given[-1][0], 9), (None, 10), ("", 11)], "path string, meter_id long")
+    rows = read_household_text(spark, os.path.join(workdir, "in"), files).collect()
+    assert sorted((r.meter_id, r.global_active_power) for r in rows) == [(0, "0"), (1, "1"), (2, "2"), (3, "3"), (4, "4"), (5, "5"), (9, "5")]
+    assert {(r.global_reactive_power, r.voltage) for r in rows} == {(None, None)}
+
+
+def test_a_line_has_its_address_worked_out_once(spark, workdir):
+    write(workdir, "a.csv", ["Date;Time;a;b;c;d;e;f;g", "1/1/2021;0:00:00;1;1;1;1;1;1;1"])
+    files = spark.createDataFrame([(os.path.join(workdir, "a.csv"), 7)], "path string, meter_id long")
+    assert plan_of_large_inputs(spark, lambda: read_household_text(spark, workdir, files)).count("UrlCodec.decode") == 1
+
+
 def test_validation_neither_sorts_nor_moves_lines(spark, workdir):
     write(workdir, "a.csv", [HEADER, line(1, "1/1/2021", "0:00:00", "1", "g")])
     report = spark.createDataFrame([(f"file://{workdir}/a.csv", "ok")], "file_name string, status string")
